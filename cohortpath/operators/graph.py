@@ -23,11 +23,18 @@ EDGE_COLUMNS = ("source", "target", "uniques", "avg_time")
 def flow_edges(steps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys + (source, target, uniques, avg_time)`` from journey steps.
 
-    ``count_distinct`` is planned by Spark as a shuffle on (edge, user) followed
-    by a count, so a heavy edge is spread over many tasks; the median is the
-    distributed exact selection of :mod:`cohortpath.operators.quantiles`.
+    Distinct users are counted as the sum of ``first_on_edge`` (set by
+    :func:`~cohortpath.operators.journeys.transitions` inside its per-user
+    window) when the steps carry it, otherwise with ``count_distinct``, which
+    Spark plans as a shuffle on (edge, user) and then a count. The median is
+    the distributed exact selection of :mod:`cohortpath.operators.quantiles`,
+    and the user count rides along in its first pass.
     """
     by_edge = [*keys, "source", "target"]
+    if "first_on_edge" in steps.columns:
+        med = exact_quantiles(steps, by_edge, "diff", {"avg_time": 0.5},
+                              sums={"uniques": F.col("first_on_edge").cast("long")})
+        return med.select(*by_edge, F.col("uniques").cast("long").alias("uniques"), "avg_time")
     users = steps.groupBy(*by_edge).agg(F.count_distinct("user_id").alias("uniques"))
     median = exact_median(steps, by_edge, "diff", "avg_time")
     return users.join(median, by_edge, "inner").select(*by_edge, "uniques", "avg_time")
@@ -91,9 +98,15 @@ def link_caption(source: str = "source", target: str = "target", users: str = "v
 
 
 def positional_edges(steps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Edges split by step number (1 = the step out of the first milestone): an acyclic flow."""
-    return flow_edges(steps, [*keys, "step"]).select(
-        *keys, "step", "source", "target", "uniques", "avg_time")
+    """Edges split by step number (1 = the step out of the first milestone): an acyclic flow.
+
+    A user has exactly one step of each number, so within a (step, source,
+    target) group every step is a different user and the user count is the
+    step count.
+    """
+    by_edge = [*keys, "step", "source", "target"]
+    med = exact_quantiles(steps, by_edge, "diff", {"avg_time": 0.5})
+    return med.select(*by_edge, F.col("n").alias("uniques"), "avg_time")
 
 
 def reachability(edges: DataFrame, max_hops: int | None = None) -> DataFrame:

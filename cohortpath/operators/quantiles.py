@@ -52,41 +52,54 @@ def _positions(q: float) -> tuple[Column, Column, Column]:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: Mapping[str, float]) -> DataFrame:
-    """``keys + (n, <name> for each prob)``: exact quantiles of ``value`` per group.
+                    probs: Mapping[str, float],
+                    sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """``keys + (n, <name> for each prob, <name> for each sum)``: exact quantiles per group.
 
     Nulls are ignored; ``n`` counts the non-null values. Groups with no
     non-null value give no row. Group keys are compared with ``=``, so they
-    should not be null.
+    should not be null. ``sums`` are additive per-row columns (over rows with a
+    value) that ride along in the first pass and come back summed per group.
     """
+    sums = dict(sums or {})
     keys = list(keys)
     for name, q in probs.items():
         if not 0.0 <= q <= 1.0 or math.isnan(q):
             raise ValueError(f"probability of {name} must be in [0, 1], got {q}")
 
-    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"))
+    extra = [col.alias(f"_s_{name}") for name, col in sums.items()]
+    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"), *extra)
             .where(F.col("_v").isNotNull())
             .withColumn("_b", value_bucket(F.col("_v"))))
 
     # Pass 1: bucket histogram and cumulative counts per group.
-    hist = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    hist = vals.groupBy(*keys, "_b").agg(
+        F.count(F.lit(1)).alias("_c"),
+        *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums])
+    w_group = Window.partitionBy(*keys)
+    for name in sums:
+        hist = hist.withColumn(f"_s_{name}", F.sum(f"_s_{name}").over(w_group))
     w_run = (Window.partitionBy(*keys).orderBy("_b")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     hist = (hist.withColumn("_end", F.sum("_c").over(w_run))
-            .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+            .withColumn("_n", F.sum("_c").over(w_group))
             .withColumn("_start", F.col("_end") - F.col("_c")))
 
     wanted = []
     for q in probs.values():
         lo, hi, _ = _positions(q)
         wanted += [lo, hi]
-    targets = (hist.select(*keys, "_b", "_n", "_start", "_end",
+    carried = [f"_s_{name}" for name in sums]
+    targets = (hist.select(*keys, "_b", "_n", "_start", "_end", *carried,
                            F.explode(F.array_distinct(F.array(*wanted))).alias("_r"))
                .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
-               .select(*keys, "_b", "_n", "_r", (F.col("_r") - F.col("_start")).alias("_off")))
+               .select(*keys, "_b", "_n", *carried, "_r",
+                       (F.col("_r") - F.col("_start")).alias("_off")))
 
     # Pass 2: distinct values of the target buckets only, ranked inside their bucket.
-    cand = vals.join(targets.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
+    # The target list is at most two rows per group and probability; a semi join
+    # against it never multiplies rows, so no distinct is needed first.
+    cand = vals.join(targets.select(*keys, "_b"), [*keys, "_b"], "left_semi")
     counts = cand.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
     w_val = (Window.partitionBy(*keys, "_b").orderBy("_v")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -94,11 +107,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
               .withColumn("_vstart", F.col("_vend") - F.col("_vc")))
     picked = (targets.join(counts, [*keys, "_b"], "inner")
               .where((F.col("_off") >= F.col("_vstart")) & (F.col("_off") < F.col("_vend")))
-              .select(*keys, "_n", "_r", "_v"))
+              .select(*keys, "_n", *carried, "_r", "_v"))
 
     # One small map rank -> value per group (at most two entries per probability).
     per_group = picked.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
+        F.first("_n").alias("_n"), *[F.first(c).alias(c) for c in carried],
         F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_m"))
     outs = []
     for name, q in probs.items():
@@ -111,6 +124,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         else:
             val = F.when(lo == hi, v_lo).otherwise(v_lo + (v_hi - v_lo) * frac)
         outs.append(val.alias(name))
+    outs += [F.col(f"_s_{name}").alias(name) for name in sums]
     return per_group.select(*keys, F.col("_n").alias("n"), *outs)
 
 

@@ -21,7 +21,7 @@ from cohortpath.operators.graph import (
     edge_gap_spread, flow_edges, flow_links, flow_nodes, link_caption, positional_edges,
     reachability,
 )
-from cohortpath.operators.journeys import transitions
+from cohortpath.operators.journeys import STEP_COLUMNS, transitions
 from cohortpath.operators.milestones import cohort_milestones, milestones_by_month
 from cohortpath.plans.milestone_reports import (
     COHORT_MILESTONES_SQL, JUNE_2024, PRODUCT_TOUCHES_SQL,
@@ -285,7 +285,7 @@ def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
 def journey_transitions_job(spark: SparkSession, tables_dir: str,
                             period: Period = JUNE_2024) -> DataFrame:
     """Each cohort user's consecutive milestone steps with the hours between them."""
-    return period_steps(read_tables(spark, tables_dir), period).drop("step")
+    return period_steps(read_tables(spark, tables_dir), period).select(*STEP_COLUMNS)
 
 
 def flow_edges_job(spark: SparkSession, tables_dir: str, period: Period = JUNE_2024) -> DataFrame:
