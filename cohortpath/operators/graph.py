@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortpath.functions.hours import hours_text, round_hours
 from cohortpath.operators.milestones import union_all
 from cohortpath.operators.quantiles import exact_median, exact_quantiles
-from cohortpath.session import checkpoint_root
+from cohortpath.session import materialize
 
 EDGE_COLUMNS = ("source", "target", "uniques", "avg_time")
 
@@ -116,10 +116,9 @@ def reachability(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
     list; each round is a distributed join, and the loop stops when a round adds
     no new pair. A label reaches itself only through a cycle or self-loop.
     """
-    checkpoint_root(edges.sparkSession)
     # The edge list is tiny; cutting its lineage once keeps each round from
     # recomputing the whole flow.
-    links = edges.select("source", "target").distinct().checkpoint()
+    links = materialize(edges.select("source", "target").distinct(), "links")
     n_labels = links.select(F.explode(F.array("source", "target"))).distinct().count()
     limit = n_labels if max_hops is None else min(max_hops, n_labels)
     found = [links.withColumn("hops", F.lit(1))]
@@ -129,8 +128,8 @@ def reachability(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
         step = (frontier.alias("f").join(links.alias("e"), F.col("f.target") == F.col("e.source"))
                 .select(F.col("f.source").alias("source"), F.col("e.target").alias("target"))
                 .distinct())
-        new = (step.join(reached, ["source", "target"], "left_anti")
-               .withColumn("hops", F.lit(hop)).checkpoint())
+        new = materialize(step.join(reached, ["source", "target"], "left_anti")
+                          .withColumn("hops", F.lit(hop)), "frontier")
         if new.isEmpty():
             break
         found.append(new)

@@ -8,14 +8,13 @@ stacked with ``unionByName``, one small row per table.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpath.operators.milestones import union_all
-from cohortpath.session import store_path
+from cohortpath.session import input_slug, store_path
 from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS, USER_TABLE, read_tables
 
 
@@ -156,8 +155,7 @@ def validation_counts(spark: SparkSession, out_dir: str, names) -> DataFrame:
 # ---- jobs -------------------------------------------------------------------------------
 
 def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
-    slug = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return store_path(spark, slug, name)
+    return store_path(spark, input_slug(tables_dir), name)
 
 
 def orphan_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ milestones → steps → edges. Nothing per user is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from cohortpath.operators.milestones import cohort_milestones, milestones_by_mon
 from cohortpath.plans.milestone_reports import (
     COHORT_MILESTONES_SQL, JUNE_2024, PRODUCT_TOUCHES_SQL,
 )
-from cohortpath.session import store_path
+from cohortpath.session import input_slug, store_path
 from cohortpath.sources.snapshots import (
     EDGE_SCHEMA, MONTH_MILESTONE_SCHEMA, read_months, stored_months, write_months,
 )
@@ -278,8 +277,7 @@ EDGE_SNAPSHOT_ROUNDTRIP_SQL = FLOW_BY_COHORT_SQL
 
 def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Stored-table folder of one job for one input folder."""
-    slug = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return store_path(spark, slug, name)
+    return store_path(spark, input_slug(tables_dir), name)
 
 
 def journey_transitions_job(spark: SparkSession, tables_dir: str,

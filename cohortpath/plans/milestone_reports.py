@@ -7,11 +7,15 @@ compares.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpath.functions.periods import Period, month_period
 from cohortpath.operators import milestones as ms
+from cohortpath.session import input_slug, store_path
+from cohortpath.sources.snapshots import read_milestones_csv, write_milestones_csv
 from cohortpath.sources.tables import read_tables
 
 # The report's June 2024 period: first instant to 00:00:00 of the 30th, inclusive.
@@ -179,3 +183,43 @@ def qualifying_bids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bids placed on markets with the qualifying status, one row per matching market row."""
     t = read_tables(spark, tables_dir)
     return ms.qualifying_bids(t["bids"], t["markets"])
+
+
+# ---- the report's statement with bound parameters ---------------------------------------
+
+_STATEMENT_FILE = Path(__file__).with_name("cohort_milestones.sql")
+
+REPORT_TABLES = ("app_users", "arcade_txns", "fantasy_txns", "bids", "markets",
+                 "stats_txns", "league_entries", "stock_txns", "payments")
+
+
+def milestones_statement(spark: SparkSession, tables, start: str, end: str) -> DataFrame:
+    """Run the milestone query as one SQL statement with the period as bound parameters.
+
+    ``start`` and ``end`` travel as parameter values, never as statement text;
+    text that is not a timestamp makes the statement fail.
+    """
+    text = _STATEMENT_FILE.read_text()
+    frames = {name: tables[name] for name in REPORT_TABLES}
+    return spark.sql(text, args={"start": start, "end": end}, **frames)
+
+
+def parameterized_milestone_sql_job(spark: SparkSession, tables_dir: str,
+                                    start: str = "2024-06-01 00:00:00",
+                                    end: str = "2024-06-30 00:00:00") -> DataFrame:
+    """The milestone query as the report issues it: one statement, period bound as parameters."""
+    return milestones_statement(spark, read_tables(spark, tables_dir), start, end)
+
+
+PARAMETERIZED_MILESTONE_SQL_SQL = COHORT_MILESTONES_SQL
+
+
+def milestone_csv_export_job(spark: SparkSession, tables_dir: str,
+                             period: Period = JUNE_2024, out_dir: str | None = None) -> DataFrame:
+    """Export the cohort's milestones as CSV with a header and microsecond times; read back."""
+    out_dir = out_dir or store_path(spark, input_slug(tables_dir), "milestones_csv")
+    write_milestones_csv(ms.cohort_milestones(read_tables(spark, tables_dir), period), out_dir)
+    return read_milestones_csv(spark, out_dir)
+
+
+MILESTONE_CSV_EXPORT_SQL = COHORT_MILESTONES_SQL

@@ -7,7 +7,10 @@ temporary folder: if the setting is missing, it raises.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "cohortpath.store.dir"
 
@@ -37,3 +40,21 @@ def store_root(spark: SparkSession) -> str:
 
 def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), *parts])
+
+
+def input_slug(tables_dir: str) -> str:
+    """Short stable name of an input folder, so stored tables of different inputs never mix."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``: later steps read the written
+    files, so a lost executor costs a re-read, not a recomputation, and a job may
+    then overwrite the folders its input came from.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cohortpath-stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
