@@ -124,27 +124,46 @@ def _delivery_table(spark: SparkSession, delivery: Mapping[str, DataFrame], name
     return delivery[name] if name in delivery else _empty(spark, name)
 
 
+SIGNUP_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType(), True),
+    T.StructField("registered_date", T.TimestampNTZType(), True),
+])
+
+MARKET_SCHEMA = T.StructType([
+    T.StructField("marketid", T.LongType(), True),
+    T.StructField("marketstatus", T.IntegerType(), True),
+])
+
+
 def _store_by_delivery(df: DataFrame, path: str, delivery_id: str) -> None:
     (df.withColumn("delivery", F.lit(delivery_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(path))
 
 
-def _read_by_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read_by_delivery(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not _exists(spark, path):
-        return _empty(spark, name)
-    schema = T.StructType([*TABLE_SCHEMAS[name].fields, T.StructField("delivery", T.StringType())])
-    return spark.read.schema(schema).parquet(path).drop("delivery")
+        return spark.createDataFrame([], schema)
+    full = T.StructType([*schema.fields, T.StructField("delivery", T.StringType())])
+    return spark.read.schema(full).parquet(path).select(*schema.names)
+
+
+def remember_signups(spark: SparkSession, delivery_id: str, new_signups: DataFrame,
+                     state_dir: str) -> DataFrame:
+    """Keep a delivery's sign-up rows ``(user_id, registered_date)`` under its id; return all kept."""
+    path = f"{state_dir}/signups"
+    _store_by_delivery(new_signups.select(*SIGNUP_SCHEMA.names), path, delivery_id)
+    return _read_by_delivery(spark, path, SIGNUP_SCHEMA)
 
 
 def _remember_dimensions(spark: SparkSession, delivery_id: str, delivery: Mapping[str, DataFrame],
                          state_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Store a delivery's sign-up and market rows under its id; return (new users, all users, all markets)."""
-    users_dir, markets_dir = f"{state_dir}/app_users", f"{state_dir}/markets"
-    new_users = _delivery_table(spark, delivery, "app_users")
-    _store_by_delivery(new_users, users_dir, delivery_id)
-    _store_by_delivery(_delivery_table(spark, delivery, "markets"), markets_dir, delivery_id)
-    return (new_users, _read_by_delivery(spark, users_dir, "app_users"),
-            _read_by_delivery(spark, markets_dir, "markets"))
+    """Keep a delivery's sign-up and market rows under its id; return (new users, all users, all markets)."""
+    new_users = _delivery_table(spark, delivery, "app_users").select(*SIGNUP_SCHEMA.names)
+    users = remember_signups(spark, delivery_id, new_users, state_dir)
+    markets_dir = f"{state_dir}/markets"
+    _store_by_delivery(_delivery_table(spark, delivery, "markets").select(*MARKET_SCHEMA.names),
+                       markets_dir, delivery_id)
+    return new_users, users, _read_by_delivery(spark, markets_dir, MARKET_SCHEMA)
 
 
 def read_month_edges(spark: SparkSession, edges_dir: str) -> DataFrame:
@@ -157,32 +176,42 @@ def read_month_edges(spark: SparkSession, edges_dir: str) -> DataFrame:
 
 def refresh_month_edges(spark: SparkSession, delivery_id: str, delivery: Mapping[str, DataFrame],
                         state_dir: str, rule: str = "last_midnight") -> DataFrame:
-    """Apply one delivery and rewrite the edges of the months it changes.
+    """Apply one delivery of raw tables and rewrite the edges of the months it changes.
 
     ``delivery`` maps table names to the delivery's rows (absent tables count
     as empty). Returns ``(cohort_month)`` of the months rewritten.
     """
-    touches_dir, edges_dir = f"{state_dir}/first_touches", f"{state_dir}/edges"
     new_users, users, markets = _remember_dimensions(spark, delivery_id, delivery, state_dir)
-
     batch = {a.name: _delivery_table(spark, delivery, a.name) for a in ACTIVITY_TABLES}
     batch["markets"] = markets
-    changed = merge_first_touches(spark, first_touches(product_touches(batch)), touches_dir)
+    return apply_to_month_edges(spark, new_users, users, first_touches(product_touches(batch)),
+                                state_dir, rule)
+
+
+def apply_to_month_edges(spark: SparkSession, new_signups: DataFrame, all_signups: DataFrame,
+                         batch_first: DataFrame, state_dir: str,
+                         rule: str = "last_midnight") -> DataFrame:
+    """Merge a batch's product first touches and rewrite the month edges that change.
+
+    ``new_signups`` are the batch's own sign-up rows, already included in
+    ``all_signups``. Returns ``(cohort_month)`` of the months rewritten.
+    """
+    touches_dir, edges_dir = f"{state_dir}/first_touches", f"{state_dir}/edges"
+    changed = merge_first_touches(spark, batch_first, touches_dir)
 
     # Months whose cohorts hold a changed user or a new sign-up row.
-    rows = signups(users).where(F.col("registered_date").isNotNull())
-    month_rows = monthly_signups(rows, rule)
+    month_rows = monthly_signups(signups(all_signups), rule)
     affected = union_all([
         month_rows.join(changed.select("user_id").distinct(), "user_id", "left_semi")
         .select(MONTH_KEY),
-        monthly_signups(signups(new_users), rule).select(MONTH_KEY),
+        monthly_signups(signups(new_signups), rule).select(MONTH_KEY),
     ]).distinct()
     affected = materialize(affected, "affected")
 
     stored_first = read_first_touches(spark, touches_dir).drop("bucket")
     members = month_rows.join(affected, MONTH_KEY, "left_semi")
-    fresh = materialize(flow_by_month({"app_users": users}, rule,
-                                      milestones=_month_milestones(members, stored_first)), "fresh")
+    fresh = materialize(flow_by_month({}, rule, milestones=_month_milestones(members, stored_first)),
+                        "fresh")
 
     old = read_month_edges(spark, edges_dir).join(affected, MONTH_KEY, "left_semi")
     keys = [MONTH_KEY, "source", "target"]
