@@ -95,26 +95,6 @@ FROM bids b JOIN markets m ON b.marketid = m.marketid
 WHERE m.marketstatus = 3
 """
 
-# Milestones of every monthly cohort, last-midnight rule.
-MILESTONES_BY_COHORT_SQL = f"""
-WITH touches AS ({PRODUCT_TOUCHES_SQL}),
-first AS (
-    SELECT user_id, label, min(ts) AS ftp FROM touches
-    WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id, label),
-rows AS (
-    SELECT CAST(date_trunc('month', registered_date) AS DATE) AS cohort_month,
-           user_id, registered_date
-    FROM app_users
-    WHERE user_id IS NOT NULL AND registered_date IS NOT NULL
-      AND registered_date <= CAST(last_day(registered_date) AS TIMESTAMP)),
-members AS (SELECT DISTINCT cohort_month, user_id FROM rows)
-SELECT m.cohort_month, m.user_id, f.label AS play_type, f.ftp
-FROM members m JOIN first f ON m.user_id = f.user_id
-UNION ALL
-SELECT cohort_month, user_id, 'registered_date', registered_date FROM rows
-"""
-
-
 # ---- library functions over DataFrames -------------------------------------------------
 
 def first_label_touches(tables, period: Period, labels: tuple[str, ...]) -> DataFrame:

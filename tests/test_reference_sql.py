@@ -1,0 +1,59 @@
+"""Each job against its reference SQL, run in DuckDB over the same raw tables.
+
+The dirty copy of the tables (nulls, repeated rows, repeated keys, orphans) is
+the main input; the smallest scale is a second one. Rows must match exactly,
+doubles bit for bit.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from cohortpath.plans import cohort_analytics, data_quality, flows, milestone_reports
+from tests.conftest import data_path, duck, rows_of, sql_rows
+
+MODULES = (milestone_reports, flows, cohort_analytics, data_quality)
+
+NAMES = [
+    "registration_cohort", "registration_milestones", "first_arcade_play", "first_fantasy_play",
+    "first_stats_play", "first_league_entry", "first_stock_trade", "first_deposit",
+    "cohort_milestones", "qualifying_bids", "parameterized_milestone_sql", "milestone_csv_export",
+    "milestones_by_cohort", "journey_transitions", "flow_edges", "flow_nodes", "flow_links",
+    "link_captions", "journey_export_sorted", "edge_gap_quartiles", "positional_flow_edges",
+    "label_reachability", "monthly_flow_report", "previous_month_flow_report",
+    "previous_day_flow_report", "flow_by_cohort", "flow_by_calendar_month",
+    "flow_month_over_month", "edge_snapshot_roundtrip", "cohort_label_reach",
+    "time_to_first_deposit", "milestone_lag_quartiles", "journey_path_counts",
+    "top_journey_paths", "pre_registration_activity", "products_per_user",
+    "daily_first_touch_counts", "cohort_period_assignment", "month_bounds_table", "cohort_sizes",
+    "orphan_activity", "bids_missing_market", "repeated_registrations",
+    "source_quality_profile", "activity_validation",
+]
+
+SMALL_SCALE = ["flow_edges", "flow_by_cohort", "cohort_milestones", "milestone_lag_quartiles",
+               "activity_validation", "journey_path_counts"]
+
+
+def _job_and_sql(name):
+    for m in MODULES:
+        if hasattr(m, f"{name}_job"):
+            return getattr(m, f"{name}_job"), getattr(m, f"{name.upper()}_SQL")
+    raise LookupError(name)
+
+
+def _check(spark, folder, name):
+    job, sql = _job_and_sql(name)
+    got = rows_of(job(spark, folder))
+    want = sql_rows(duck(folder), sql)
+    assert len(got) == len(want)
+    assert got == want
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_dirty_tables(spark, name):
+    _check(spark, data_path("odd"), name)
+
+
+@pytest.mark.parametrize("name", SMALL_SCALE)
+def test_smallest_scale(spark, name):
+    _check(spark, data_path("sf0.001"), name)
