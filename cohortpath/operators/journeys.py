@@ -40,18 +40,16 @@ def transitions(milestones: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     w_time = Window.partitionBy(*by_user).orderBy(F.col("ftp").asc())
     # Finer partitions of the same user window: no new shuffle, only a sort.
     w_edge = Window.partitionBy(*by_user, "source", "target").orderBy("step")
-    steps = (m.withColumn("source", F.lag("play_type").over(w))
-             .withColumn("prev_ftp", F.lag("ftp").over(w))
-             .withColumn("step", F.row_number().over(w) - 1)
-             .withColumn("rank", F.dense_rank().over(w_time))
-             .where(F.col("step") > 0)
-             .withColumnRenamed("play_type", "target"))
-    steps = steps.withColumn("first_on_edge",
-                             (F.row_number().over(w_edge) == 1).cast("int"))
-    return steps.select(*keys, "user_id", "source", "target", "ftp",
-                        F.col("rank").cast("int").alias("rank"),
-                        gap_hours(F.col("ftp"), F.col("prev_ftp")).alias("diff"),
-                        F.col("step").cast("int").alias("step"), "first_on_edge")
+    ordered = m.select(
+        *by_user, F.col("play_type").alias("target"), "ftp",
+        F.lag("play_type").over(w).alias("source"),
+        F.lag("ftp").over(w).alias("prev_ftp"),
+        (F.row_number().over(w) - 1).cast("int").alias("step"),
+        F.dense_rank().over(w_time).cast("int").alias("rank"))
+    return ordered.where(F.col("step") > 0).select(
+        *keys, "user_id", "source", "target", "ftp", "rank",
+        gap_hours(F.col("ftp"), F.col("prev_ftp")).alias("diff"), "step",
+        (F.row_number().over(w_edge) == 1).cast("int").alias("first_on_edge"))
 
 
 def journey_paths(milestones: DataFrame, keys: Sequence[str] = (), sep: str = " > ") -> DataFrame:

@@ -68,22 +68,20 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
             raise ValueError(f"probability of {name} must be in [0, 1], got {q}")
 
     extra = [col.alias(f"_s_{name}") for name, col in sums.items()]
-    vals = (df.select(*keys, F.col(value).cast("double").alias("_v"), *extra)
-            .where(F.col("_v").isNotNull())
-            .withColumn("_b", value_bucket(F.col("_v"))))
+    v = F.col(value).cast("double")
+    vals = df.where(v.isNotNull()).select(*keys, v.alias("_v"), value_bucket(v).alias("_b"), *extra)
 
     # Pass 1: bucket histogram and cumulative counts per group.
     hist = vals.groupBy(*keys, "_b").agg(
         F.count(F.lit(1)).alias("_c"),
         *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums])
     w_group = Window.partitionBy(*keys)
-    for name in sums:
-        hist = hist.withColumn(f"_s_{name}", F.sum(f"_s_{name}").over(w_group))
     w_run = (Window.partitionBy(*keys).orderBy("_b")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hist = (hist.withColumn("_end", F.sum("_c").over(w_run))
-            .withColumn("_n", F.sum("_c").over(w_group))
-            .withColumn("_start", F.col("_end") - F.col("_c")))
+    end = F.sum("_c").over(w_run)
+    hist = hist.select(*keys, "_b", (end - F.col("_c")).alias("_start"), end.alias("_end"),
+                       F.sum("_c").over(w_group).alias("_n"),
+                       *[F.sum(f"_s_{name}").over(w_group).alias(f"_s_{name}") for name in sums])
 
     wanted = []
     for q in probs.values():
@@ -92,9 +90,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     carried = [f"_s_{name}" for name in sums]
     targets = (hist.select(*keys, "_b", "_n", "_start", "_end", *carried,
                            F.explode(F.array_distinct(F.array(*wanted))).alias("_r"))
-               .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
-               .select(*keys, "_b", "_n", *carried, "_r",
-                       (F.col("_r") - F.col("_start")).alias("_off")))
+               .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))))
 
     # Pass 2: distinct values of the target buckets only, ranked inside their bucket.
     # The target list is at most two rows per group and probability; a semi join
@@ -103,10 +99,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     counts = cand.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
     w_val = (Window.partitionBy(*keys, "_b").orderBy("_v")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counts = (counts.withColumn("_vend", F.sum("_vc").over(w_val))
-              .withColumn("_vstart", F.col("_vend") - F.col("_vc")))
+    vend = F.sum("_vc").over(w_val)
+    counts = counts.select(*keys, "_b", "_v", (vend - F.col("_vc")).alias("_vstart"),
+                           vend.alias("_vend"))
+    off = F.col("_r") - F.col("_start")
     picked = (targets.join(counts, [*keys, "_b"], "inner")
-              .where((F.col("_off") >= F.col("_vstart")) & (F.col("_off") < F.col("_vend")))
+              .where((off >= F.col("_vstart")) & (off < F.col("_vend")))
               .select(*keys, "_n", *carried, "_r", "_v"))
 
     # One small map rank -> value per group (at most two entries per probability).

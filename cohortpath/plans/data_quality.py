@@ -188,7 +188,8 @@ def activity_validation_job(spark: SparkSession, tables_dir: str,
     classified once.
     """
     out_dir = out_dir or _store(spark, tables_dir, "validated")
-    classified = validate_activity(read_tables(spark, tables_dir, validate=True))
+    tables = read_tables(spark, tables_dir, validate=True)
+    classified = validate_activity(tables)
     write_validated(classified, out_dir)
     return validation_counts(spark, out_dir, classified)
 

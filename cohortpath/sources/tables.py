@@ -108,24 +108,30 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, validate: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, validate: bool = False) -> DataFrame:
     """Read one raw table as its documented columns.
 
-    The scan stays lazy: only the columns a later projection uses are read, and
-    filters on them are pushed into the Parquet reader.
+    By default the declared schema is handed to the reader: no file footer is
+    read on the driver, the types are fixed, and a column stored with another
+    type fails the scan. With ``validate`` the stored schema is read first and
+    checked, so a missing column or a wrong type fails before any job runs.
+    The scan stays lazy either way: only the columns a later projection uses
+    are read, and filters on them are pushed into the Parquet reader.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    if name in TABLE_SCHEMAS:
-        if validate:
-            check_schema(df, name)
-        df = df.select(*[f.name for f in TABLE_SCHEMAS[name].fields])
-    return df
+    path = table_path(tables_dir, name)
+    if name not in TABLE_SCHEMAS:
+        return spark.read.parquet(path)
+    if validate:
+        df = spark.read.parquet(path)
+        check_schema(df, name)
+        return df.select(*TABLE_SCHEMAS[name].names)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 class Tables(dict):
     """Lazily read raw tables, keyed by name; a table is opened on first use."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, validate: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str, validate: bool = False):
         super().__init__()
         self.spark = spark
         self.tables_dir = tables_dir
@@ -137,6 +143,6 @@ class Tables(dict):
         return df
 
 
-def read_tables(spark: SparkSession, tables_dir: str, validate: bool = True) -> Tables:
+def read_tables(spark: SparkSession, tables_dir: str, validate: bool = False) -> Tables:
     """A name → DataFrame mapping over the raw tables in ``tables_dir``."""
     return Tables(spark, tables_dir, validate)
