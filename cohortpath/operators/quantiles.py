@@ -11,9 +11,10 @@ distributed selection instead:
 2. Counting per (group, bucket) is a partially aggregated ``groupBy``; a window
    over each group's few buckets gives cumulative counts, which tell which
    bucket holds each wanted rank and the rank's offset inside it.
-3. Only the rows of those buckets are read again, collapsed to distinct
-   (value, count) pairs, and a window over each bucket's distinct values picks
-   the value at the offset. That window sorts with spill, not in memory.
+3. Only the rows of those buckets are read again (an equi-join with the small
+   target list), collapsed to distinct (value, count) pairs, and a running sum
+   over each bucket's distinct values picks the value at each offset. That
+   window sorts with spill, not in memory.
 
 Both passes come from the same input plan, so Spark reuses its shuffles.
 Interpolation follows the usual definition: position ``q * (n - 1)`` counting
@@ -88,24 +89,32 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         lo, hi, _ = _positions(q)
         wanted += [lo, hi]
     carried = [f"_s_{name}" for name in sums]
+    # One row per (group, target bucket) with the ranks wanted inside it and
+    # their offsets: at most two rows per group and probability.
     targets = (hist.select(*keys, "_b", "_n", "_start", "_end", *carried,
                            F.explode(F.array_distinct(F.array(*wanted))).alias("_r"))
-               .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end"))))
-
-    # Pass 2: distinct values of the target buckets only, ranked inside their bucket.
-    # The target list is at most two rows per group and probability; a semi join
-    # against it never multiplies rows, so no distinct is needed first.
-    cand = vals.join(targets.select(*keys, "_b"), [*keys, "_b"], "left_semi")
-    counts = cand.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+               .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
+               .groupBy(*keys, "_b")
+               .agg(F.first("_n").alias("_n"), *[F.first(c).alias(c) for c in carried],
+                    F.collect_list(F.struct(F.col("_r").alias("r"),
+                                            (F.col("_r") - F.col("_start")).alias("off")))
+                    .alias("_want")))
+
+    # Pass 2: only the rows of target buckets, collapsed to distinct values with
+    # counts, then ranked inside their bucket by a running sum.
+    cand = vals.select(*keys, "_b", "_v").join(targets, [*keys, "_b"], "inner")
+    counts = cand.groupBy(*keys, "_b", "_v").agg(
+        F.count(F.lit(1)).alias("_vc"), F.first("_n").alias("_n"),
+        *[F.first(c).alias(c) for c in carried], F.first("_want").alias("_want"))
     w_val = (Window.partitionBy(*keys, "_b").orderBy("_v")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     vend = F.sum("_vc").over(w_val)
-    counts = counts.select(*keys, "_b", "_v", (vend - F.col("_vc")).alias("_vstart"),
-                           vend.alias("_vend"))
-    off = F.col("_r") - F.col("_start")
-    picked = (targets.join(counts, [*keys, "_b"], "inner")
-              .where((off >= F.col("_vstart")) & (off < F.col("_vend")))
-              .select(*keys, "_n", *carried, "_r", "_v"))
+    ranked = counts.select(*keys, "_v", "_n", *carried, "_want",
+                           (vend - F.col("_vc")).alias("_vstart"), vend.alias("_vend"))
+    picked = (ranked.select(*keys, "_v", "_n", *carried, "_vstart", "_vend",
+                            F.explode("_want").alias("_w"))
+              .where((F.col("_w.off") >= F.col("_vstart")) & (F.col("_w.off") < F.col("_vend")))
+              .select(*keys, "_n", *carried, F.col("_w.r").alias("_r"), "_v"))
 
     # One small map rank -> value per group (at most two entries per probability).
     per_group = picked.groupBy(*keys).agg(
