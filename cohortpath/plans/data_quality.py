@@ -9,6 +9,7 @@ stacked with ``unionByName``, one small row per table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,50 +107,64 @@ def validate_activity(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
             for a in ACTIVITY_TABLES}
 
 
+def validated_rows(classified: DataFrame) -> DataFrame:
+    """The rows to store for one source: its columns plus ``outcome`` and ``outcome_rows``.
+
+    Of ``k`` identical source rows, the first copy is judged on its own and
+    stored once with outcome ``valid``, ``null_user``, ``null_time`` or
+    ``unknown_user``; when ``k > 1`` the other ``k - 1`` are stored as one
+    ``replay`` row whose ``outcome_rows`` says how many copies it stands for.
+    """
+    cols = [c for c in classified.columns if c not in ("_copies", "_reason")]
+    outcomes = F.filter(
+        F.array(
+            F.struct(F.coalesce(F.col("_reason"), F.lit("valid")).alias("outcome"),
+                     F.lit(1).cast("long").alias("outcome_rows")),
+            F.struct(F.lit("replay").alias("outcome"),
+                     (F.col("_copies") - 1).cast("long").alias("outcome_rows"))),
+        lambda o: o["outcome_rows"] > 0)
+    return (classified.select(*cols, F.explode(outcomes).alias("_o"))
+            .select(*cols, F.col("_o.outcome").alias("outcome"), F.col("_o.outcome_rows").alias("outcome_rows")))
+
+
 def write_validated(classified: Mapping[str, DataFrame], out_dir: str) -> None:
-    """Write one clean table per source and one quarantine table of rejected rows.
+    """Write each source once, partitioned by ``outcome``; each run replaces the last.
 
-    The clean table holds one copy of every valid row. Quarantine rows carry
-    the reason, the number of source rows they stand for and the row as JSON.
-    Of ``k`` identical rows, the first copy is judged on its own (null user,
-    null time, unknown user or valid) and the other ``k - 1`` are replays.
-    Each run replaces the previous run's output.
+    ``outcome=valid`` is the clean table (one copy of every usable row); every
+    other outcome holds quarantined rows with their reason. The sources are
+    independent, so their writes are submitted together and run side by side.
     """
-    quarantine = []
-    for name, df in classified.items():
-        cols = [c for c in df.columns if c not in ("_copies", "_reason")]
-        df.where(F.col("_reason").isNull()).select(*cols) \
-            .write.mode("overwrite").parquet(f"{out_dir}/valid/{name}")
-        as_json = F.to_json(F.struct(*cols)).alias("row")
-        quarantine.append(df.where(F.col("_reason").isNotNull()).select(
-            F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
-            F.lit(1).cast("long").alias("rows"), as_json))
-        quarantine.append(df.where(F.col("_copies") > 1).select(
-            F.lit(name).alias("table_name"), F.lit("replay").alias("reason"),
-            (F.col("_copies") - 1).cast("long").alias("rows"), as_json))
-    union_all(quarantine).write.mode("overwrite").partitionBy("table_name") \
-        .parquet(f"{out_dir}/quarantine")
+    def write(item):
+        name, df = item
+        (validated_rows(df).write.mode("overwrite").partitionBy("outcome")
+         .parquet(f"{out_dir}/{name}"))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(classified))) as pool:
+        list(pool.map(write, classified.items()))
+
+
+def read_validated(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The clean rows of one validated source."""
+    return (spark.read.parquet(f"{out_dir}/{name}").where(F.col("outcome") == "valid")
+            .drop("outcome", "outcome_rows"))
 
 
 COUNT_COLUMNS = ("rows_read", "replays", "null_user", "null_time", "unknown_user", "rows_valid")
+_OUTCOME_COLUMN = {"replay": "replays", "null_user": "null_user", "null_time": "null_time",
+                  "unknown_user": "unknown_user", "valid": "rows_valid"}
 
 
 def validation_counts(spark: SparkSession, out_dir: str, names) -> DataFrame:
     """Per table, read from the written output: rows read, replays, rejects by reason, valid rows."""
-    names = list(names)
-    valid = union_all([
-        spark.read.parquet(f"{out_dir}/valid/{n}").agg(F.count(F.lit(1)).alias("rows_valid"))
-        .select(F.lit(n).alias("table_name"), "rows_valid") for n in names])
-    rejected = (spark.read.parquet(f"{out_dir}/quarantine")
-                .groupBy("table_name").pivot("reason", ["replay", "null_user", "null_time",
-                                                        "unknown_user"])
-                .agg(F.sum("rows")).withColumnRenamed("replay", "replays"))
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")  # zero for a reason never seen
-    both = valid.join(rejected, "table_name", "left")
-    total = z("rows_valid") + z("replays") + z("null_user") + z("null_time") + z("unknown_user")
-    return both.select("table_name", total.alias("rows_read"), z("replays").alias("replays"),
-                       z("null_user").alias("null_user"), z("null_time").alias("null_time"),
-                       z("unknown_user").alias("unknown_user"), z("rows_valid").alias("rows_valid"))
+    parts = [spark.read.parquet(f"{out_dir}/{n}").select(
+        F.lit(n).alias("table_name"), "outcome", "outcome_rows") for n in names]
+    per_outcome = (union_all(parts).groupBy("table_name")
+                  .pivot("outcome", list(_OUTCOME_COLUMN)).agg(F.sum("outcome_rows")))
+    z = {c: F.coalesce(F.col(outcome), F.lit(0)).cast("long")
+         for outcome, c in _OUTCOME_COLUMN.items()}
+    total = z["replays"] + z["null_user"] + z["null_time"] + z["unknown_user"] + z["rows_valid"]
+    return per_outcome.select("table_name", total.alias("rows_read"),
+                             *[z[c].alias(c) for c in COUNT_COLUMNS[1:]])
 
 
 # ---- jobs -------------------------------------------------------------------------------

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortpath.operators.milestones import cohort_milestones
-from cohortpath.plans.data_quality import activity_validation_job
+from cohortpath.plans.data_quality import activity_validation_job, read_validated
 from cohortpath.plans.flows import (
     JUNE_2024, flow_by_cohort_job, monthly_flow_report_job, sankey_from_snapshot_job,
 )
@@ -65,8 +65,9 @@ def test_validation_rerun_replaces(spark, scratch):
     first = rows_of(activity_validation_job(spark, folder, out_dir=scratch))
     again = rows_of(activity_validation_job(spark, folder, out_dir=scratch))
     assert first == again
-    valid = spark.read.parquet(f"{scratch}/valid/arcade_txns")
+    valid = read_validated(spark, scratch, "arcade_txns")
     assert valid.count() == valid.distinct().count()
+    assert valid.where("user_id IS NULL OR date_added IS NULL").count() == 0
     for _, rows_read, replays, null_user, null_time, unknown_user, rows_valid in first:
         assert rows_read == replays + null_user + null_time + unknown_user + rows_valid
 
