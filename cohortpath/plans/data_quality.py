@@ -24,15 +24,21 @@ def _user_ids(users: DataFrame) -> DataFrame:
 
 
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per activity table: rows and distinct users whose user id is not in the user table."""
+    """Per activity table: rows and distinct users whose user id is not in the user table.
+
+    Rows are first counted per user id (a partial aggregate on the map side),
+    so the anti join against the user table sees one row per id however many
+    rows a heavy account holds.
+    """
     known = _user_ids(tables["app_users"])
     parts = []
     for a in ACTIVITY_TABLES:
-        rows = (tables[a.name].where(F.col(a.user_col).isNotNull())
-                .select(F.col(a.user_col).alias("user_id"))
-                .join(known, "user_id", "left_anti"))
-        parts.append(rows.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                              F.count_distinct("user_id").alias("orphan_users"))
+        per_user = (tables[a.name].where(F.col(a.user_col).isNotNull())
+                    .groupBy(F.col(a.user_col).alias("user_id"))
+                    .agg(F.count(F.lit(1)).alias("n")))
+        missing = per_user.join(known, "user_id", "left_anti")
+        parts.append(missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"),
+                                 F.count(F.lit(1)).alias("orphan_users"))
                      .select(F.lit(a.name).alias("table_name"), "orphan_rows", "orphan_users"))
     return union_all(parts)
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import pytest
 
-from cohortpath.plans import cohort_analytics, data_quality, flows, milestone_reports
+from cohortpath.plans import cohort_analytics, data_quality, flows, milestone_reports, segments
 from tests.conftest import data_path, duck, rows_of, sql_rows
 
-MODULES = (milestone_reports, flows, cohort_analytics, data_quality)
+MODULES = (milestone_reports, flows, cohort_analytics, data_quality, segments)
 
 NAMES = [
     "registration_cohort", "registration_milestones", "first_arcade_play", "first_fantasy_play",
@@ -28,6 +28,7 @@ NAMES = [
     "daily_first_touch_counts", "cohort_period_assignment", "month_bounds_table", "cohort_sizes",
     "orphan_activity", "bids_missing_market", "repeated_registrations",
     "source_quality_profile", "activity_validation",
+    "flow_by_signup_platform", "cohort_drop_off", "monthly_active_retention",
 ]
 
 SMALL_SCALE = ["flow_edges", "flow_by_cohort", "cohort_milestones", "milestone_lag_quartiles",
