@@ -513,3 +513,16 @@ paths(source, target, hops) AS (
     WHERE p.hops < (SELECT count(*) FROM labels))
 SELECT source, target, CAST(min(hops) AS INTEGER) AS hops FROM paths GROUP BY source, target
 """
+
+# Links of the saved June 2024 snapshot, with labels and hover captions.
+SANKEY_FROM_SNAPSHOT_SQL = f"""
+WITH e AS ({FLOW_EDGES_SQL}), n AS ({FLOW_NODES_SQL})
+SELECT s.node_id AS source_id, t.node_id AS target_id, e.source, e.target, e.uniques AS value,
+       round_even(e.avg_time * 100, 0) / 100 AS median_hours,
+       'Source: ' || e.source || '<br>Target: ' || e.target || '<br>Users: '
+       || CAST(e.uniques AS VARCHAR) || '<br>Median Time: '
+       || regexp_replace(regexp_replace(printf('%.2f', round_even(e.avg_time * 100, 0) / 100),
+                                        '0+$', ''), '\\.$', '')
+       || ' hours' AS caption
+FROM e JOIN n s ON e.source = s.label JOIN n t ON e.target = t.label
+"""

@@ -22,7 +22,8 @@ NAMES = [
     "link_captions", "journey_export_sorted", "edge_gap_quartiles", "positional_flow_edges",
     "label_reachability", "monthly_flow_report", "previous_month_flow_report",
     "previous_day_flow_report", "flow_by_cohort", "flow_by_calendar_month",
-    "flow_month_over_month", "edge_snapshot_roundtrip", "cohort_label_reach",
+    "flow_month_over_month", "edge_snapshot_roundtrip", "sankey_from_snapshot",
+    "cohort_label_reach",
     "time_to_first_deposit", "milestone_lag_quartiles", "journey_path_counts",
     "top_journey_paths", "pre_registration_activity", "products_per_user",
     "daily_first_touch_counts", "cohort_period_assignment", "month_bounds_table", "cohort_sizes",
