@@ -12,7 +12,7 @@ inside the period, repeats kept, exactly as the report fetches it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -131,6 +131,11 @@ def registration_milestones(users: DataFrame, period: Period) -> DataFrame:
                     F.col("registered_date").alias("ftp")))
 
 
+def collapse_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys + (copies)``: identical rows counted, partially aggregated before the shuffle."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def cohort_first_touches(tables: Mapping[str, DataFrame], cohort: DataFrame) -> DataFrame:
     """Product milestones ``(user_id, play_type, ftp)`` of the users in ``cohort``.
 
@@ -143,15 +148,23 @@ def cohort_first_touches(tables: Mapping[str, DataFrame], cohort: DataFrame) ->
         "user_id", F.col("label").alias("play_type"), F.col("first_time").alias("ftp"))
 
 
-def cohort_milestones(tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
+def cohort_milestones(tables: Mapping[str, DataFrame], period: Period,
+                      collapsed: bool = False) -> DataFrame:
     """All milestones of the cohort registered in ``period``: ``(user_id, play_type, ftp)``.
 
     Product times come from all time; only registration is limited to the period.
+    With ``collapsed``, identical registration rows come as one row with a
+    ``copies`` count (product milestones have ``copies`` 1), the form the journey
+    window takes.
     """
     users = tables["app_users"]
     cohort = registration_cohort(users, period)
-    return cohort_first_touches(tables, cohort).unionByName(
-        registration_milestones(users, period))
+    products = cohort_first_touches(tables, cohort)
+    regs = registration_milestones(users, period)
+    if not collapsed:
+        return products.unionByName(regs)
+    return (products.withColumn("copies", F.lit(1).cast("long"))
+            .unionByName(collapse_repeats(regs, ["user_id", "play_type", "ftp"])))
 
 
 # ---- every monthly cohort at once -------------------------------------------------------
@@ -165,12 +178,13 @@ def monthly_signups(users: DataFrame, rule: str) -> DataFrame:
 
 
 def milestones_by_month(tables: Mapping[str, DataFrame], rule: str,
-                        first: DataFrame | None = None) -> DataFrame:
+                        first: DataFrame | None = None, collapsed: bool = False) -> DataFrame:
     """Milestones of every monthly cohort: ``(cohort_month, user_id, play_type, ftp)``.
 
     A user with sign-up rows in two months belongs to both cohorts and gets its
     product milestones under both. First touches are computed once for all users
-    and joined to the (month, user) memberships on ``user_id``.
+    and joined to the (month, user) memberships on ``user_id``. With
+    ``collapsed``, identical registration rows come as one row with ``copies``.
     """
     rows = monthly_signups(tables["app_users"], rule)
     members = rows.select("cohort_month", "user_id").distinct()
@@ -181,7 +195,11 @@ def milestones_by_month(tables: Mapping[str, DataFrame], rule: str,
         F.col("first_time").alias("ftp"))
     registrations = rows.select("cohort_month", "user_id", F.lit(REGISTRATION).alias("play_type"),
                                 F.col("registered_date").alias("ftp"))
-    return products.unionByName(registrations)
+    if not collapsed:
+        return products.unionByName(registrations)
+    return (products.withColumn("copies", F.lit(1).cast("long"))
+            .unionByName(collapse_repeats(registrations,
+                                          ["cohort_month", "user_id", "play_type", "ftp"])))
 
 
 def user_cohorts(users: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ MONTH_KEY = "cohort_month"
 
 def period_steps(tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
     """Journey steps of the cohort registered in ``period``."""
-    return transitions(cohort_milestones(tables, period))
+    return transitions(cohort_milestones(tables, period, collapsed=True))
 
 
 def period_flow(tables: Mapping[str, DataFrame], period: Period) -> DataFrame:
@@ -69,7 +69,7 @@ def steps_by_month(tables: Mapping[str, DataFrame], rule: str = "last_midnight",
                    milestones: DataFrame | None = None) -> DataFrame:
     """Journey steps of every monthly cohort, keyed by ``cohort_month``."""
     if milestones is None:
-        milestones = milestones_by_month(tables, rule)
+        milestones = milestones_by_month(tables, rule, collapsed=True)
     return transitions(milestones, [MONTH_KEY])
 
 
@@ -412,7 +412,7 @@ def store_flow_by_month(spark: SparkSession, tables, out_dir: str, rule: str,
     missing ones are computed (a restart after a stop); otherwise every month is
     recomputed and the table replaced.
     """
-    milestones = milestones_by_month(tables, rule)
+    milestones = milestones_by_month(tables, rule, collapsed=True)
     if resume:
         done = stored_months(spark, out_dir)
         milestones = milestones.join(done, MONTH_KEY, "left_anti")
