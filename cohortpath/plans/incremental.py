@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortpath.operators.milestones import (
-    REGISTRATION, first_touches, monthly_signups, product_touches, signups, union_all,
+    REGISTRATION, collapse_repeats, first_touches, monthly_signups, product_touches, signups, union_all,
 )
 from cohortpath.plans.flows import MONTH_KEY, flow_by_month
 from cohortpath.session import materialize
@@ -236,4 +236,5 @@ def _month_milestones(month_rows: DataFrame, first: DataFrame) -> DataFrame:
                         F.col("first_time").alias("ftp")))
     regs = month_rows.select(MONTH_KEY, "user_id", F.lit(REGISTRATION).alias("play_type"),
                              F.col("registered_date").alias("ftp"))
-    return products.unionByName(regs)
+    return (products.withColumn("copies", F.lit(1).cast("long"))
+            .unionByName(collapse_repeats(regs, [MONTH_KEY, "user_id", "play_type", "ftp"])))

@@ -23,7 +23,7 @@ from cohortpath.functions.periods import Period, cohort_month
 from cohortpath.operators.graph import flow_edges
 from cohortpath.operators.journeys import transitions
 from cohortpath.operators.milestones import (
-    REGISTRATION, first_touches, product_touches, signups, union_all, user_cohorts,
+    REGISTRATION, collapse_repeats, first_touches, product_touches, signups, union_all, user_cohorts,
 )
 from cohortpath.plans.cohort_analytics import FIRST_TOUCHES_SQL, USER_COHORTS_SQL
 from cohortpath.plans.flows import edges_sql
@@ -49,9 +49,12 @@ def flow_by_platform(tables: Mapping[str, DataFrame], period: Period) -> DataFra
     products = members.join(first, "user_id", "inner").select(
         "platform", "user_id", F.col("label").alias("play_type"),
         F.col("first_time").alias("ftp"))
-    regs = rows.select("platform", "user_id", F.lit(REGISTRATION).alias("play_type"),
-                       F.col("registered_date").alias("ftp"))
-    return flow_edges(transitions(products.unionByName(regs), ["platform"]), ["platform"])
+    regs = collapse_repeats(
+        rows.select("platform", "user_id", F.lit(REGISTRATION).alias("play_type"),
+                    F.col("registered_date").alias("ftp")),
+        ["platform", "user_id", "play_type", "ftp"])
+    milestones = products.withColumn("copies", F.lit(1).cast("long")).unionByName(regs)
+    return flow_edges(transitions(milestones, ["platform"]), ["platform"])
 
 
 def drop_off(tables: Mapping[str, DataFrame]) -> DataFrame:
