@@ -6,6 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def event_time(value: Column, fmt: str | None = None) -> Column:
+    """A column as ``timestamp_ntz``: timestamps pass through, text is parsed.
+
+    With ANSI mode (Spark's default) text that is not a timestamp raises an
+    error instead of turning into null.
+    """
+    return F.to_timestamp_ntz(value, F.lit(fmt)) if fmt else F.to_timestamp_ntz(value)
+
+
 def gap_hours(later: Column, earlier: Column) -> Column:
     """Hours from ``earlier`` to ``later`` as a double: seconds / 3600.
 

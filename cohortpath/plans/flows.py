@@ -483,11 +483,11 @@ def edge_snapshot_roundtrip_job(spark: SparkSession, tables_dir: str,
 
 
 def sankey_links(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(links, nodes)`` of an edge table: numbered nodes and captioned links."""
+    """``(links, nodes)`` of an edge table: numbered nodes and captioned links, in key order."""
     nodes = flow_nodes(edges)
     links = flow_links(edges, nodes)
     links = links.select("source_id", "target_id", "source", "target", "value", "median_hours",
-                         link_caption().alias("caption"))
+                         link_caption().alias("caption")).orderBy("source_id", "target_id")
     return links, nodes
 
 

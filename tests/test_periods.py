@@ -46,3 +46,12 @@ def test_column_rules_and_text(spark):
     assert got == [(True, True, "2024-06-30 00:00:00"), (False, True, "2024-06-30 00:00:00"),
                    (False, True, "2024-06-30 23:59:59"), (False, False, "2024-06-30 23:59:59"),
                    (True, True, "2024-06-01 00:00:00")]
+
+
+def test_event_time_parses_text_and_rejects_junk(spark):
+    from cohortpath.functions.hours import event_time
+    df = spark.createDataFrame([("2024-06-01 10:00:00.000007",)], "t string")
+    assert str(df.select(event_time(F.col("t")).alias("t")).first().t) == "2024-06-01 10:00:00.000007"
+    bad = spark.createDataFrame([("yesterday-ish",)], "t string")
+    with pytest.raises(Exception):
+        bad.select(event_time(F.col("t"))).collect()
