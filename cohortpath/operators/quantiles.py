@@ -103,9 +103,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     # Pass 2: only the rows of target buckets, collapsed to distinct values with
     # counts, then ranked inside their bucket by a running sum.
     cand = vals.select(*keys, "_b", "_v").join(targets, [*keys, "_b"], "inner")
-    counts = cand.groupBy(*keys, "_b", "_v").agg(
-        F.count(F.lit(1)).alias("_vc"), F.first("_n").alias("_n"),
-        *[F.first(c).alias(c) for c in carried], F.first("_want").alias("_want"))
+    # ``_n``, the sums and ``_want`` depend on (group, bucket) alone; as grouping
+    # keys they ride along in a plain hash aggregate.
+    counts = cand.groupBy(*keys, "_b", "_v", "_n", *carried, "_want").agg(
+        F.count(F.lit(1)).alias("_vc"))
     w_val = (Window.partitionBy(*keys, "_b").orderBy("_v")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     vend = F.sum("_vc").over(w_val)
