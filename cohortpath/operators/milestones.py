@@ -47,16 +47,12 @@ def touch_rows(df: DataFrame, user_col: str, time_col: str, label: Column | str,
     Rows with a null user, time or label can never make a milestone and are
     dropped here, so the filter is pushed into the scan.
     """
-    if where is not None:
-        df = df.where(where)
     label_col = F.lit(label) if isinstance(label, str) else label
-    out = df.select(
-        F.col(user_col).alias("user_id"),
-        label_col.alias("label"),
-        F.col(time_col).alias("ts"),
-    )
-    return out.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-                     & F.col("label").isNotNull())
+    keep = F.col(user_col).isNotNull() & F.col(time_col).isNotNull() & label_col.isNotNull()
+    if where is not None:
+        keep = where & keep
+    return df.where(keep).select(
+        F.col(user_col).alias("user_id"), label_col.alias("label"), F.col(time_col).alias("ts"))
 
 
 def arcade_label(code: Column) -> Column:
