@@ -30,7 +30,7 @@ from cohortpath.operators.milestones import (
     REGISTRATION, collapse_repeats, first_touches, monthly_signups, product_touches, signups, union_all,
 )
 from cohortpath.plans.flows import MONTH_KEY, flow_by_month
-from cohortpath.session import materialize
+from cohortpath.session import materialize, stage_scope
 from cohortpath.sources.snapshots import MONTH_EDGE_SCHEMA, write_months
 from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS
 
@@ -105,17 +105,19 @@ def merge_first_touches(spark: SparkSession, batch_first: DataFrame, store_dir:
 
 
 def upsert_first_touches(spark: SparkSession, delivery_id: str,
-                         delivery: Mapping[str, DataFrame], state_dir: str) -> DataFrame:
-    """Merge one delivery into ``state_dir``'s first-touch table; return the changed rows.
+                         delivery: Mapping[str, DataFrame], state_dir: str) -> int:
+    """Merge one delivery into ``state_dir``'s first-touch table; return how many rows changed.
 
     Market rows are remembered across deliveries, so a later bid still finds the
     status of a market delivered earlier.
     """
-    new_users, _, markets = _remember_dimensions(spark, delivery_id, delivery, state_dir)
-    batch = {a.name: _delivery_table(spark, delivery, a.name) for a in ACTIVITY_TABLES}
-    batch["markets"] = markets
-    batch["app_users"] = new_users
-    return merge_first_touches(spark, delivery_first_touches(batch), f"{state_dir}/first_touches")
+    with stage_scope(spark):
+        new_users, _, markets = _remember_dimensions(spark, delivery_id, delivery, state_dir)
+        batch = {a.name: _delivery_table(spark, delivery, a.name) for a in ACTIVITY_TABLES}
+        batch["markets"] = markets
+        batch["app_users"] = new_users
+        return merge_first_touches(spark, delivery_first_touches(batch),
+                                   f"{state_dir}/first_touches").count()
 
 
 # ---- month edges kept current -----------------------------------------------------------
@@ -175,27 +177,35 @@ def read_month_edges(spark: SparkSession, edges_dir: str) -> DataFrame:
 
 
 def refresh_month_edges(spark: SparkSession, delivery_id: str, delivery: Mapping[str, DataFrame],
-                        state_dir: str, rule: str = "last_midnight") -> DataFrame:
+                        state_dir: str, rule: str = "last_midnight") -> list:
     """Apply one delivery of raw tables and rewrite the edges of the months it changes.
 
     ``delivery`` maps table names to the delivery's rows (absent tables count
-    as empty). Returns ``(cohort_month)`` of the months rewritten.
+    as empty). Returns the first days of the months rewritten.
     """
-    new_users, users, markets = _remember_dimensions(spark, delivery_id, delivery, state_dir)
-    batch = {a.name: _delivery_table(spark, delivery, a.name) for a in ACTIVITY_TABLES}
-    batch["markets"] = markets
-    return apply_to_month_edges(spark, new_users, users, first_touches(product_touches(batch)),
-                                state_dir, rule)
+    with stage_scope(spark):
+        new_users, users, markets = _remember_dimensions(spark, delivery_id, delivery, state_dir)
+        batch = {a.name: _delivery_table(spark, delivery, a.name) for a in ACTIVITY_TABLES}
+        batch["markets"] = markets
+        return apply_to_month_edges(spark, new_users, users,
+                                    first_touches(product_touches(batch)), state_dir, rule)
 
 
 def apply_to_month_edges(spark: SparkSession, new_signups: DataFrame, all_signups: DataFrame,
                          batch_first: DataFrame, state_dir: str,
-                         rule: str = "last_midnight") -> DataFrame:
+                         rule: str = "last_midnight") -> list:
     """Merge a batch's product first touches and rewrite the month edges that change.
 
     ``new_signups`` are the batch's own sign-up rows, already included in
-    ``all_signups``. Returns ``(cohort_month)`` of the months rewritten.
+    ``all_signups``. Returns the first days of the months rewritten (at most
+    one per registration month).
     """
+    with stage_scope(spark):
+        return _apply_to_month_edges(spark, new_signups, all_signups, batch_first, state_dir, rule)
+
+
+def _apply_to_month_edges(spark: SparkSession, new_signups: DataFrame, all_signups: DataFrame,
+                          batch_first: DataFrame, state_dir: str, rule: str) -> list:
     touches_dir, edges_dir = f"{state_dir}/first_touches", f"{state_dir}/edges"
     changed = merge_first_touches(spark, batch_first, touches_dir)
 
@@ -226,7 +236,7 @@ def apply_to_month_edges(spark: SparkSession, new_signups: DataFrame, all_signup
                .select(MONTH_KEY, *[F.lit(None).cast(f.dataType).alias(f.name)
                                     for f in MONTH_EDGE_SCHEMA.fields[1:]]))
     write_months(rewrite.unionByName(cleared), edges_dir)
-    return diff_months
+    return sorted(r[0] for r in diff_months.collect())
 
 
 def _month_milestones(month_rows: DataFrame, first: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ temporary folder: if the setting is missing, it raises.
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import uuid
 
@@ -47,14 +48,42 @@ def input_slug(tables_dir: str) -> str:
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+_SCOPES: list[list[str]] = []
+
+
+@contextlib.contextmanager
+def stage_scope(spark: SparkSession):
+    """Remove, on leaving the outermost scope, the stage folders written inside it.
+
+    Only folders that :func:`materialize` wrote during this scope are removed;
+    DataFrames reading them must not be used after the scope ends.
+    """
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        written = _SCOPES.pop()
+        if _SCOPES:
+            _SCOPES[-1].extend(written)
+        else:
+            jvm = spark.sparkContext._jvm
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            for path in written:
+                hpath = jvm.org.apache.hadoop.fs.Path(path)
+                hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()``: later steps read the written
     files, so a lost executor costs a re-read, not a recomputation, and a job may
-    then overwrite the folders its input came from.
+    then overwrite the folders its input came from. Inside a
+    :func:`stage_scope` the folder is removed when the scope ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/cohortpath-stages/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)

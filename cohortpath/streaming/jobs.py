@@ -34,6 +34,7 @@ from cohortpath.plans.incremental import (
     apply_to_month_edges, merge_first_touches, read_first_touches, read_month_edges,
     remember_signups,
 )
+from cohortpath.session import stage_scope
 from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS
 
 MONTH_KEY = "cohort_month"
@@ -75,7 +76,8 @@ def start_first_touch_stream(spark: SparkSession, folders: Mapping[str, str], ma
     lowest = touches.groupBy("user_id", "label").agg(F.min("ts").alias("first_time"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_first_touches(batch.sparkSession, batch, store_dir)
+        with stage_scope(batch.sparkSession):
+            merge_first_touches(batch.sparkSession, batch, store_dir)
 
     return (lowest.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
