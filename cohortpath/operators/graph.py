@@ -114,7 +114,9 @@ def reachability(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
 
     Breadth-first expansion by repeated joins of the frontier with the edge
     list; each round is a distributed join, and the loop stops when a round adds
-    no new pair. A label reaches itself only through a cycle or self-loop.
+    no new pair, after at most as many rounds as there are labels. The edge list
+    is written once, so the rounds never recompute the flow behind it. A label
+    reaches itself only through a cycle or self-loop.
     """
     # The edge list is tiny; cutting its lineage once keeps each round from
     # recomputing the whole flow.
@@ -128,8 +130,7 @@ def reachability(edges: DataFrame, max_hops: int | None = None) -> DataFrame:
         step = (frontier.alias("f").join(links.alias("e"), F.col("f.target") == F.col("e.source"))
                 .select(F.col("f.source").alias("source"), F.col("e.target").alias("target"))
                 .distinct())
-        new = materialize(step.join(reached, ["source", "target"], "left_anti")
-                          .withColumn("hops", F.lit(hop)), "frontier")
+        new = step.join(reached, ["source", "target"], "left_anti").withColumn("hops", F.lit(hop))
         if new.isEmpty():
             break
         found.append(new)
