@@ -230,7 +230,7 @@ def cohort_sizes_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sizes_approx(read_tables(spark, tables_dir)["app_users"])
 
 
-# ---- reference SQL ----------------------------------------------------------------------
+# ---- result SQL ----------------------------------------------------------------------
 
 # Each user's earliest sign-up time and its month.
 USER_COHORTS_SQL = """

@@ -220,7 +220,7 @@ def user_table_preview_job(spark: SparkSession, tables_dir: str, n: int = 10) ->
     return read_tables(spark, tables_dir)["app_users"].limit(n)
 
 
-# ---- reference SQL ----------------------------------------------------------------------
+# ---- result SQL ----------------------------------------------------------------------
 
 def _orphan_sql(table: str, user_col: str) -> str:
     return f"""

@@ -105,7 +105,7 @@ def month_over_month(edges_by_month: DataFrame) -> DataFrame:
         .cast("long").alias("change"))
 
 
-# ---- reference SQL ----------------------------------------------------------------------
+# ---- result SQL ----------------------------------------------------------------------
 
 # Journey steps of the June 2024 cohort, with each step's number.
 JUNE_STEPS_SQL = f"""

@@ -21,7 +21,7 @@ from cohortpath.sources.tables import read_tables
 # The report's June 2024 period: first instant to 00:00:00 of the 30th, inclusive.
 JUNE_2024 = month_period(2024, "June")
 
-# ---- reference SQL ----------------------------------------------------------------------
+# ---- result SQL ----------------------------------------------------------------------
 
 # Every qualifying product touch of the seven activity sources.
 PRODUCT_TOUCHES_SQL = """

@@ -116,7 +116,7 @@ def monthly_active_retention_job(spark: SparkSession, tables_dir: str) -> DataFr
     return retention(read_tables(spark, tables_dir))
 
 
-# ---- reference SQL ----------------------------------------------------------------------
+# ---- result SQL ----------------------------------------------------------------------
 
 _PLATFORM_STEPS_SQL = f"""
 WITH rows AS (

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same raw tables.
+"""Each job against its result SQL, run in DuckDB over the same raw tables.
 
 The dirty copy of the tables (nulls, repeated rows, repeated keys, orphans) is
 the main input; the smallest scale is a second one. Rows must match exactly,
