@@ -1 +1 @@
-"""cohortpath."""
+"""Structured Streaming upkeep of first touches, registration counts and month edges."""
