@@ -420,7 +420,7 @@ def store_flow_by_month(spark: SparkSession, tables, out_dir: str, rule: str,
         write_months(edges, out_dir)
     else:
         edges = flow_by_month(tables, rule, milestones)
-        edges.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(out_dir)
+        edges.repartition(MONTH_KEY).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(out_dir)
     return read_months(spark, out_dir)
 
 
@@ -476,7 +476,7 @@ def edge_snapshot_roundtrip_job(spark: SparkSession, tables_dir: str,
     """Store every month's edges, rewrite June 2024 from the monthly report, read all back."""
     out_dir = out_dir or _store(spark, tables_dir, "edge_snapshots")
     tables = read_tables(spark, tables_dir)
-    flow_by_month(tables, "last_midnight").write.mode("overwrite") \
+    flow_by_month(tables, "last_midnight").repartition(MONTH_KEY).write.mode("overwrite") \
         .partitionBy(MONTH_KEY).parquet(out_dir)
     save_month(period_flow(tables, JUNE_2024), JUNE_2024, out_dir)
     return read_months(spark, out_dir)
