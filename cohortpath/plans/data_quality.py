@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpath.operators.milestones import union_all
-from cohortpath.session import input_slug, store_path
+from cohortpath.session import job_store
 from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS, USER_TABLE, read_tables
 
 
@@ -175,10 +175,6 @@ def validation_counts(spark: SparkSession, out_dir: str, names) -> DataFrame:
 
 # ---- jobs -------------------------------------------------------------------------------
 
-def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return store_path(spark, input_slug(tables_dir), name)
-
-
 def orphan_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per activity table: rows and users whose user id is missing from the user table."""
     return orphans(read_tables(spark, tables_dir))
@@ -208,7 +204,7 @@ def activity_validation_job(spark: SparkSession, tables_dir: str,
     a mismatch. The counts are read from the written tables, so the sources are
     classified once.
     """
-    out_dir = out_dir or _store(spark, tables_dir, "validated")
+    out_dir = out_dir or job_store(spark, tables_dir, "validated")
     tables = read_tables(spark, tables_dir, validate=True)
     classified = validate_activity(tables)
     write_validated(classified, out_dir)

@@ -25,7 +25,7 @@ from cohortpath.operators.milestones import cohort_milestones, milestones_by_mon
 from cohortpath.plans.milestone_reports import (
     COHORT_MILESTONES_SQL, JUNE_2024, PRODUCT_TOUCHES_SQL,
 )
-from cohortpath.session import input_slug, store_path
+from cohortpath.session import job_store
 from cohortpath.sources.snapshots import (
     EDGE_SCHEMA, MONTH_MILESTONE_SCHEMA, read_months, stored_months, write_months,
 )
@@ -294,11 +294,6 @@ EDGE_SNAPSHOT_ROUNDTRIP_SQL = FLOW_BY_COHORT_SQL
 
 # ---- jobs -------------------------------------------------------------------------------
 
-def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Stored-table folder of one job for one input folder."""
-    return store_path(spark, input_slug(tables_dir), name)
-
-
 def journey_transitions_job(spark: SparkSession, tables_dir: str,
                             period: Period = JUNE_2024) -> DataFrame:
     """Each cohort user's consecutive milestone steps with the hours between them."""
@@ -341,7 +336,7 @@ def journey_export_sorted_job(spark: SparkSession, tables_dir: str,
     out = (steps.orderBy("user_id", "rank", "step")
            .select("user_id", "rank", "source", "target",
                    whole_second_text(F.col("ftp")).alias("ftp_text"), "diff"))
-    export_dir = export_dir or _store(spark, tables_dir, "journey_export")
+    export_dir = export_dir or job_store(spark, tables_dir, "journey_export")
     out.write.mode("overwrite").option("header", True).csv(export_dir)
     return out
 
@@ -374,7 +369,7 @@ def monthly_flow_report_job(spark: SparkSession, tables_dir: str, year: str = "2
     """
     period = month_period(year, month, "last_midnight")
     edges = period_flow(read_tables(spark, tables_dir), period)
-    snapshot_dir = snapshot_dir or _store(spark, tables_dir, "monthly_flow")
+    snapshot_dir = snapshot_dir or job_store(spark, tables_dir, "monthly_flow")
     save_month(edges, period, snapshot_dir)
     return load_month(spark, snapshot_dir, period)
 
@@ -427,7 +422,7 @@ def store_flow_by_month(spark: SparkSession, tables, out_dir: str, rule: str,
 def flow_by_cohort_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        resume: bool = False) -> DataFrame:
     """Flow edges of every monthly cohort (last-midnight rule) in one job, stored per month."""
-    out_dir = out_dir or _store(spark, tables_dir, "flow_by_cohort")
+    out_dir = out_dir or job_store(spark, tables_dir, "flow_by_cohort")
     return store_flow_by_month(spark, read_tables(spark, tables_dir), out_dir,
                                "last_midnight", resume)
 
@@ -435,14 +430,14 @@ def flow_by_cohort_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def flow_by_calendar_month_job(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Flow edges of every monthly cohort taken as the whole calendar month."""
-    out_dir = out_dir or _store(spark, tables_dir, "flow_by_calendar_month")
+    out_dir = out_dir or job_store(spark, tables_dir, "flow_by_calendar_month")
     return store_flow_by_month(spark, read_tables(spark, tables_dir), out_dir, "full")
 
 
 def milestones_by_cohort_job(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Milestones of every monthly cohort, stored once partitioned by month."""
-    out_dir = out_dir or _store(spark, tables_dir, "milestones_by_cohort")
+    out_dir = out_dir or job_store(spark, tables_dir, "milestones_by_cohort")
     ms = milestones_by_month(read_tables(spark, tables_dir), "last_midnight")
     ms.write.mode("overwrite").partitionBy(MONTH_KEY).parquet(out_dir)
     return read_months(spark, out_dir, MONTH_MILESTONE_SCHEMA)
@@ -474,7 +469,7 @@ def flow_edges_approx_job(spark: SparkSession, tables_dir: str,
 def edge_snapshot_roundtrip_job(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Store every month's edges, rewrite June 2024 from the monthly report, read all back."""
-    out_dir = out_dir or _store(spark, tables_dir, "edge_snapshots")
+    out_dir = out_dir or job_store(spark, tables_dir, "edge_snapshots")
     tables = read_tables(spark, tables_dir)
     flow_by_month(tables, "last_midnight").repartition(MONTH_KEY).write.mode("overwrite") \
         .partitionBy(MONTH_KEY).parquet(out_dir)
@@ -495,11 +490,11 @@ def sankey_from_snapshot_job(spark: SparkSession, tables_dir: str,
                              snapshot_dir: str | None = None,
                              nodes_dir: str | None = None) -> DataFrame:
     """Reload June 2024's saved edges and emit the Sankey links; nodes go to a side table."""
-    snapshot_dir = snapshot_dir or _store(spark, tables_dir, "monthly_flow")
+    snapshot_dir = snapshot_dir or job_store(spark, tables_dir, "monthly_flow")
     monthly_flow_report_job(spark, tables_dir, "2024", "June", snapshot_dir)
     edges = load_month(spark, snapshot_dir, JUNE_2024)
     links, nodes = sankey_links(edges)
-    nodes.write.mode("overwrite").parquet(nodes_dir or _store(spark, tables_dir, "sankey_nodes"))
+    nodes.write.mode("overwrite").parquet(nodes_dir or job_store(spark, tables_dir, "sankey_nodes"))
     return links
 
 # Shortest directed path length between labels of the June 2024 flow graph.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortpath.functions.periods import Period, month_period
 from cohortpath.operators import milestones as ms
-from cohortpath.session import input_slug, store_path
+from cohortpath.session import job_store
 from cohortpath.sources.snapshots import read_milestones_csv, write_milestones_csv
 from cohortpath.sources.tables import read_tables
 
@@ -197,7 +197,7 @@ PARAMETERIZED_MILESTONE_SQL_SQL = COHORT_MILESTONES_SQL
 def milestone_csv_export_job(spark: SparkSession, tables_dir: str,
                              period: Period = JUNE_2024, out_dir: str | None = None) -> DataFrame:
     """Export the cohort's milestones as CSV with a header and microsecond times; read back."""
-    out_dir = out_dir or store_path(spark, input_slug(tables_dir), "milestones_csv")
+    out_dir = out_dir or job_store(spark, tables_dir, "milestones_csv")
     write_milestones_csv(ms.cohort_milestones(read_tables(spark, tables_dir), period), out_dir)
     return read_milestones_csv(spark, out_dir)
 

@@ -43,6 +43,11 @@ def store_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([store_root(spark), *parts])
 
 
+def job_store(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Stored-table folder of one job for one input folder."""
+    return store_path(spark, input_slug(tables_dir), name)
+
+
 def input_slug(tables_dir: str) -> str:
     """Short stable name of an input folder, so stored tables of different inputs never mix."""
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
