@@ -329,16 +329,18 @@ def journey_export_sorted_job(spark: SparkSession, tables_dir: str,
                               period: Period = JUNE_2024, export_dir: str | None = None) -> DataFrame:
     """The cohort's journey steps sorted by user and step, times as whole-second text.
 
-    The sort is a range-partitioned global ``orderBy``; written files follow it,
-    part by part.
+    The sort is a range-partitioned global ``orderBy``; the CSV files follow it
+    part by part. The result is the export read back with its schema and in the
+    same order, so the pipeline runs once and the export is checked on the way.
     """
     steps = period_steps(read_tables(spark, tables_dir), period)
     out = (steps.orderBy("user_id", "rank", "step")
            .select("user_id", "rank", "source", "target",
-                   whole_second_text(F.col("ftp")).alias("ftp_text"), "diff"))
+                   whole_second_text(F.col("ftp")).alias("ftp_text"), "diff", "step"))
     export_dir = export_dir or job_store(spark, tables_dir, "journey_export")
     out.write.mode("overwrite").option("header", True).csv(export_dir)
-    return out
+    back = spark.read.schema(out.schema).option("header", True).csv(export_dir)
+    return back.orderBy("user_id", "rank", "step").drop("step")
 
 
 def edge_gap_quartiles_job(spark: SparkSession, tables_dir: str,

@@ -59,3 +59,14 @@ def test_dirty_tables(spark, name):
 @pytest.mark.parametrize("name", SMALL_SCALE)
 def test_smallest_scale(spark, name):
     _check(spark, data_path("sf0.001"), name)
+
+
+def test_export_rows_come_in_user_rank_step_order(spark, scratch):
+    folder = data_path("odd")
+    got = [tuple(r) for r in flows.journey_export_sorted_job(
+        spark, folder, export_dir=f"{scratch}/export").collect()]
+    ordered = (f"SELECT user_id, rank, source, target, ftp_text, diff FROM "
+               f"({flows.JOURNEY_EXPORT_SORTED_SQL.replace('ftp_text, diff', 'ftp_text, diff, step')})"
+               f" ORDER BY user_id, rank, step")
+    want = [tuple(r) for r in duck(folder).sql(ordered).fetchall()]
+    assert got == want
