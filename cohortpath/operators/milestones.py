@@ -132,16 +132,31 @@ def collapse_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
 
 
+# Largest cohort, in users, sent to every task as a broadcast semi join; about
+# 16 bytes per id in the hashed relation. Override with the session setting
+# ``cohortpath.cohort.broadcastRows``.
+COHORT_BROADCAST_ROWS = 2_000_000
+
+
 def cohort_first_touches(tables: Mapping[str, DataFrame], cohort: DataFrame) -> DataFrame:
     """Product milestones ``(user_id, play_type, ftp)`` of the users in ``cohort``.
 
-    The cohort is applied as a left-semi join on the touches; Catalyst decides
-    from measured sizes whether it is broadcast or shuffled, and injects a
-    runtime filter into the activity scans when the cohort is selective.
+    The cohort's size is checked first (one small job over the user table).
+    A cohort within the broadcast limit is broadcast into every activity scan as
+    a semi join, so only its users' rows reach the aggregation. A larger cohort
+    is never broadcast: first touches are aggregated for everyone first, with
+    the partial ``min`` collapsing rows before the shuffle, and the aggregates
+    are then joined to the cohort.
     """
-    touches = product_touches(tables).join(cohort, "user_id", "left_semi")
-    return first_touches(touches).select(
-        "user_id", F.col("label").alias("play_type"), F.col("first_time").alias("ftp"))
+    spark = cohort.sparkSession
+    limit = int(spark.conf.get("cohortpath.cohort.broadcastRows", str(COHORT_BROADCAST_ROWS)))
+    if cohort.limit(limit + 1).count() <= limit:
+        first = first_touches(product_touches(tables).join(F.broadcast(cohort), "user_id",
+                                                           "left_semi"))
+    else:
+        first = first_touches(product_touches(tables)).join(cohort, "user_id", "inner")
+    return first.select("user_id", F.col("label").alias("play_type"),
+                        F.col("first_time").alias("ftp"))
 
 
 def cohort_milestones(tables: Mapping[str, DataFrame], period: Period,

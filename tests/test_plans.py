@@ -44,3 +44,19 @@ def test_scan_prunes_columns(spark):
     formatted = out.getvalue()
     assert "ReadSchema: struct<user_id:bigint,arcade_type:int,date_added:timestamp_ntz>" in formatted
     assert "ingested_at" not in formatted
+
+
+def test_cohort_beyond_the_broadcast_limit_is_joined_after_aggregation(spark):
+    from cohortpath.plans.flows import JUNE_2024, period_flow
+    t = read_tables(spark, data_path("odd"))
+    small = sorted(tuple(r) for r in period_flow(t, JUNE_2024).collect())
+    spark.conf.set("cohortpath.cohort.broadcastRows", "1")
+    try:
+        large_plan = period_flow(t, JUNE_2024)
+        large = sorted(tuple(r) for r in large_plan.collect())
+        text = large_plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("cohortpath.cohort.broadcastRows")
+    assert small == large
+    semi_joins = [line for line in text.splitlines() if "LeftSemi" in line]
+    assert all("user_id" not in line for line in semi_joins)
