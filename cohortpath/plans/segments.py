@@ -23,7 +23,7 @@ from cohortpath.functions.periods import Period, cohort_month
 from cohortpath.operators.graph import flow_edges
 from cohortpath.operators.journeys import transitions
 from cohortpath.operators.milestones import (
-    REGISTRATION, collapse_repeats, first_touches, product_touches, signups, union_all, user_cohorts,
+    REGISTRATION, cohort_first_touches, collapse_repeats, first_touches, product_touches, signups, union_all, user_cohorts,
 )
 from cohortpath.plans.cohort_analytics import FIRST_TOUCHES_SQL, USER_COHORTS_SQL
 from cohortpath.plans.flows import edges_sql
@@ -44,11 +44,9 @@ def flow_by_platform(tables: Mapping[str, DataFrame], period: Period) -> DataFra
             .select(platform_segment(F.col("signup_platform")).alias("platform"),
                     "user_id", "registered_date"))
     members = rows.select("platform", "user_id").distinct()
-    touches = product_touches(tables).join(members.select("user_id"), "user_id", "left_semi")
-    first = first_touches(touches)
+    first = cohort_first_touches(tables, members.select("user_id").distinct())
     products = members.join(first, "user_id", "inner").select(
-        "platform", "user_id", F.col("label").alias("play_type"),
-        F.col("first_time").alias("ftp"))
+        "platform", "user_id", "play_type", "ftp")
     regs = collapse_repeats(
         rows.select("platform", "user_id", F.lit(REGISTRATION).alias("play_type"),
                     F.col("registered_date").alias("ftp")),
