@@ -86,8 +86,9 @@ def transitions(milestones: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def journey_paths(milestones: DataFrame, keys: Sequence[str] = (), sep: str = " > ") -> DataFrame:
     """``keys + (user_id, path)``: a user's milestone labels in journey order, joined by ``sep``.
 
-    Built per user with a sorted array: a user's labels are bounded by the
-    label catalogue, so the array never grows with the data.
+    Built per user with a sorted array. Give it one registration row per user
+    (its earliest sign-up, as the path reports do): the array then holds at most
+    the label catalogue and never grows with the data.
     """
     m = milestones.where(F.col("ftp").isNotNull())
     entry = F.struct(F.col("ftp").alias("t"),
