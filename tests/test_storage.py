@@ -78,3 +78,19 @@ def test_schema_check_names_the_problem(spark):
         check_schema(users.drop("registered_date"), "app_users")
     with pytest.raises(SchemaMismatch, match="user_id is string"):
         check_schema(users.withColumn("user_id", F.col("user_id").cast("string")), "app_users")
+
+
+def test_connection_profiles_from_settings():
+    from cohortpath.sources.jdbc import ConnectionProfile
+    # Made-up host names and credentials, for the test only.
+    settings = {"USERS_SCHEME": "postgresql", "USERS_HOST": "db.example", "USERS_PORT": "5432",
+                "USERS_DATABASE": "users", "USERS_DRIVER": "org.postgresql.Driver",
+                "USERS_USER": "reader", "LEAGUES_URL": "jdbc:mysql://other:3306/leagues",
+                "LEAGUES_DRIVER": "com.mysql.cj.jdbc.Driver"}
+    users = ConnectionProfile.from_settings(settings, "users")
+    assert users.url == "jdbc:postgresql://db.example:5432/users"
+    assert users.reader_options()["user"] == "reader"
+    assert "password" not in users.reader_options()
+    assert ConnectionProfile.from_settings(settings, "leagues").url.endswith("/leagues")
+    with pytest.raises(KeyError):
+        ConnectionProfile.from_settings(settings, "missing")
