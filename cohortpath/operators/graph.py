@@ -17,9 +17,6 @@ from cohortpath.operators.milestones import union_all
 from cohortpath.operators.quantiles import exact_median, exact_quantiles
 from cohortpath.session import materialize
 
-EDGE_COLUMNS = ("source", "target", "uniques", "avg_time")
-
-
 def flow_edges(steps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys + (source, target, uniques, avg_time)`` from journey steps.
 

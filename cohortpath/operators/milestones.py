@@ -37,9 +37,6 @@ QUALIFYING_MARKET_STATUS = 3
 # Only this payment status is a successful deposit.
 DEPOSIT_STATUS = 1
 
-TOUCH_COLUMNS = ("user_id", "label", "ts")
-
-
 def touch_rows(df: DataFrame, user_col: str, time_col: str, label: Column | str,
                where: Column | None = None) -> DataFrame:
     """Project qualifying rows of one source to ``(user_id, label, ts)``.
