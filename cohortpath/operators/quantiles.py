@@ -6,8 +6,10 @@ that map would grow with the data. This operator finds the order statistics by
 distributed selection instead:
 
 1. Each value is put in a monotone bucket: sign and ``floor(log2|v| * 256)``, so
-   a bucket spans a relative width of 2^(1/256) (about 0.27%). A group has at
-   most a few thousand occupied buckets, whatever its size.
+   a bucket spans a relative width of 2^(1/256) (about 0.27%). A group's
+   occupied buckets are bounded by 256 per doubling of its value range, not by
+   its size: hours from a microsecond to ten years span about 37 doublings, so
+   at most about 9,500 buckets per sign.
 2. Counting per (group, bucket) is a partially aggregated ``groupBy`` that
    also keeps each bucket's smallest and largest value; a window over each
    group's few buckets gives cumulative counts, which tell which bucket holds
