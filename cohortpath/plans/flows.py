@@ -411,8 +411,11 @@ def store_flow_by_month(spark: SparkSession, tables, out_dir: str, rule: str,
     """
     milestones = milestones_by_month(tables, rule, collapsed=True)
     if resume:
-        done = stored_months(spark, out_dir)
-        milestones = milestones.join(done, MONTH_KEY, "left_anti")
+        # One value per stored month: read before the write, so the write plan
+        # never scans the folder it writes to.
+        done = [r[0] for r in stored_months(spark, out_dir).collect()]
+        if done:
+            milestones = milestones.where(~F.col(MONTH_KEY).isin(done))
         edges = flow_by_month(tables, rule, milestones)
         write_months(edges, out_dir)
     else:
