@@ -67,11 +67,6 @@ def stored_months(spark: SparkSession, path: str) -> DataFrame:
     return read_months(spark, path).select(MONTH_KEY).distinct()
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a single snapshot (one month's edges, say) at ``path``."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = EDGE_SCHEMA) -> DataFrame:
     """Read a snapshot back with its declared schema; a missing snapshot reads as no rows."""
     if not _has_data(spark, path):
