@@ -12,33 +12,34 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortpath.llm import byte_bpe, language_id, near_duplicates, quality_rules
-from cohortpath.llm import secret_scan, token_records, toxicity
+from cohortpath.llm import bit_sliced_search, byte_bpe, language_id, near_duplicates, packing
+from cohortpath.llm import quality_rules, repeated_passages, secret_scan, token_records, toxicity
 from cohortpath.llm.folds import held_out
-from cohortpath.session import checkpoint_root
+from cohortpath.session import checkpoint_root, materialize
 from cohortpath.sources.tables import table_path
 
-END_OF_TEXT = 2
+# Ids that end a document in record files and in packed sequences.
+END_OF_TEXT, END_OF_PIECE = 2, 1
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def _tokenizer_file(name: str) -> Path:
+def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded again: token count and digests of ids and bytes."""
-    ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken").read_bytes()
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken").read_bytes()
     return byte_bpe.encoding_digests(
         byte_bpe.encode_documents(_table(spark, tables_dir, "documents"), ranks))
 
 
 def token_record_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document written to record files and read back: its place, length and checksum."""
-    tokenizer = _tokenizer_file("byte_bpe_50k.json").read_text()
+    tokenizer = tokenizer_file("byte_bpe_50k.json").read_text()
     folder = f"{checkpoint_root(spark)}/token-records-{uuid.uuid4().hex}"
     token_records.write_records(_table(spark, tables_dir, "documents"), tokenizer,
                                 END_OF_TEXT, folder)
@@ -78,3 +79,22 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     ).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
              "base_failed", "kept")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into windows of 2048 token ids, piece by piece."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json").read_text()
+    return packing.piece_digests(packing.pack_documents(
+        _table(spark, tables_dir, "documents"), tokenizer, END_OF_PIECE))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth vector, among all rows."""
+    vectors = materialize(
+        bit_sliced_search.quantised(_table(spark, tables_dir, "embeddings")), "vectors")
+    return bit_sliced_search.top_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of every document that an earlier one holds as well."""
+    return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
