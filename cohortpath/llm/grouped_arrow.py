@@ -15,11 +15,11 @@ def pair_cells(df: DataFrame, key: str, member: str, size: str | None,
     """Deal the rows of each group to cells so that every two rows of a group meet in one.
 
     Groups of one row are left out. ``member`` tells the rows of a group apart and
-    fixes where each is dealt, also when a lost task runs again. ``size`` names a column with each row's size
-    (None: 1 each). A group of total size up to ``limit`` is one cell. A larger
+    fixes where each is dealt, also when a lost task runs again. ``size`` names a
+    column with each row's size (None: 1 each). A group of total size up to ``limit`` is one cell. A larger
     one is split into blocks of about half ``limit``, and each pair of blocks is
     a cell: however large the group, a task holds only about ``limit`` at a time.
-    Adds the column ``cell``; rows are partitioned and sorted by it.
+    Adds the column ``cell``; pass the rows through :func:`by_cell` to work on them.
     """
     weight = F.lit(1) if size is None else F.col(size)
     sizes = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.sum(weight).alias("_size"))
@@ -32,8 +32,12 @@ def pair_cells(df: DataFrame, key: str, member: str, size: str | None,
     return (df.join(sizes, key).withColumn("_block", block)
             .withColumn("_cell", F.explode(cells))
             .withColumn("cell", F.xxhash64(key, "_cell.i", "_cell.j"))
-            .drop("_blocks", "_block", "_cell")
-            .repartition("cell").sortWithinPartitions("cell"))
+            .drop("_blocks", "_block", "_cell"))
+
+
+def by_cell(df: DataFrame) -> DataFrame:
+    """The rows of each cell one after another in one partition."""
+    return df.repartition("cell").sortWithinPartitions("cell")
 
 
 def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from cohortpath.llm.arrow_text import text_blocks, text_bytes
 from cohortpath.llm.components import connected_components
-from cohortpath.llm.grouped_arrow import groups, pair_cells
+from cohortpath.llm.grouped_arrow import by_cell, groups, pair_cells
 from cohortpath.llm.word_hashes import mix, random_words, shingle_hashes, word_hashes, word_spans
 from cohortpath.session import materialize
 
@@ -209,8 +209,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     filled = signed.where("n_shingles > 0")
     nodes = filled.groupBy("node").agg(F.min("doc_id").alias("first"))
     one_each = filled.dropDuplicates(["node"])
-    in_buckets = one_each.select("node", "signature", F.explode("bands").alias("band"))
-    likely = pair_cells(in_buckets, "band", "node", None, CELL_NODES).mapInArrow(
+    in_buckets = one_each.select("node", F.explode("bands").alias("band"))
+    shared = pair_cells(in_buckets, "band", "node", None, CELL_NODES).select("node", "cell")
+    likely = by_cell(shared.join(one_each.select("node", "signature"), "node")).mapInArrow(
         _bucket_edges(percent / 100), "a binary, b binary")
     families = materialize(
         connected_components(likely).withColumnRenamed("component", "family"), "families")
@@ -223,7 +224,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     sets = held.mapInArrow(
         _sets, "node binary, family binary, n_shingles long, shingles binary"
     ).dropDuplicates(["node"])
-    exact = pair_cells(sets, "family", "node", "n_shingles", CELL_SHINGLES).mapInArrow(
+    exact = by_cell(pair_cells(sets, "family", "node", "n_shingles", CELL_SHINGLES)).mapInArrow(
         _family_edges(percent), "a binary, b binary")
     components = connected_components(exact)
     named = nodes.join(components, "node", "left").select(
