@@ -25,6 +25,7 @@ from cohortpath.llm.word_hashes import mix
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 _GRAMS = 8192  # n-gram vectors held at once
+_TABLE = 1 << 22  # entries of a lookup table that replaces sorting
 _BLOCK = 1 << 20
 
 
@@ -45,22 +46,41 @@ def gram_vectors(grams: np.ndarray) -> np.ndarray:
     return 1 - 2 * bits.astype(np.float32)
 
 
-def bundles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The bundled n-gram vectors of each text, and whether it has a letter."""
-    letters, owner = letter_codes(texts, lower_letters())
-    letters = letters.astype(np.uint64)
-    filled = np.bincount(owner[letters > 0], minlength=len(texts)) > 0
-    grams = letters[:-2] << np.uint64(42) | letters[1:-1] << np.uint64(21) | letters[2:]
-    inside = (owner[:-2] == owner[2:]) & (letters[1:-1] > 0)
-    distinct, at = np.unique(grams[inside], return_inverse=True)
-    owner = owner[:-2][inside]
-    out = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
+def _numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values``, all under ``size``, and each value's place among them."""
+    if size > _TABLE:
+        return np.unique(values, return_inverse=True)
+    seen = np.zeros(size, dtype=bool)
+    seen[values] = True
+    distinct = np.flatnonzero(seen)
+    places = np.zeros(size, dtype=np.int64)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places[values]
+
+
+def bundles(texts: list[str], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram vectors of each group of texts, added up, and whether a text has a letter.
+
+    ``groups`` has the number of each text's group, from 0 without gaps.
+    """
+    codes, owner = letter_codes(texts, lower_letters())
+    filled = np.bincount(owner[codes > 0], minlength=len(texts)) > 0
+    letters, codes = _numbered(codes, int(codes.max(initial=0)) + 1)
+    n = len(letters)
+    grams = (codes[:-2] * n + codes[1:-1]) * n + codes[2:]
+    inside = (owner[:-2] == owner[2:]) & (letters[codes[1:-1]] > 0)
+    distinct, at = _numbered(grams[inside], n ** 3)
+    group = groups[owner[:-2][inside]]
+    size = int(groups.max(initial=-1)) + 1
+    spelled = [letters[distinct // n ** k % n].astype(np.uint64) << np.uint64(21 * k)
+               for k in range(3)]
+    distinct = spelled[0] | spelled[1] | spelled[2]
+    out = np.zeros((size, DIMENSIONS), dtype=np.float32)
     for low in range(0, len(distinct), _GRAMS):
         part = distinct[low:low + _GRAMS]
-        own = (at >= low) & (at < low + _GRAMS)
-        counts = np.bincount(owner[own] * len(part) + at[own] - low,
-                             minlength=len(texts) * len(part))
-        out += counts.reshape(len(texts), -1).astype(np.float32) @ gram_vectors(part)
+        own = (at >= low) & (at < low + _GRAMS) if len(distinct) > _GRAMS else slice(None)
+        counts = np.bincount(group[own] * len(part) + at[own] - low, minlength=size * len(part))
+        out += counts.reshape(size, -1).astype(np.float32) @ gram_vectors(part)
     return out, filled
 
 
@@ -75,16 +95,15 @@ class Prototypes:
 def learn_prototypes(labelled: DataFrame) -> Prototypes:
     """Bundle all texts of each language in ``labelled`` (columns text, lang).
 
-    Each text counts alike, however long. Rows without text or lang are left out.
+    Rows without text or lang are left out.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in text_blocks(batches, "text", _BLOCK):
-            vectors, filled = bundles(batch.column("text").to_pylist())
-            vectors = vectors[filled] / np.linalg.norm(vectors[filled], axis=1, keepdims=True)
-            langs = np.array(batch.column("lang").to_pylist(), dtype=object)[filled]
-            for lang in set(langs):
-                sums[lang] = sums.get(lang, 0) + vectors[langs == lang].sum(0, dtype=np.float64)
+            langs = batch.column("lang").dictionary_encode()
+            vectors, _ = bundles(batch.column("text").to_pylist(), langs.indices.to_numpy())
+            for lang, vector in zip(langs.dictionary.to_pylist(), vectors):
+                sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
         for lang, values in sums.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()),
@@ -114,7 +133,8 @@ def identify_languages(documents: DataFrame, prototypes: Prototypes) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text", _BLOCK):
-            vectors, filled = bundles([t or "" for t in batch.column("text").to_pylist()])
+            vectors, filled = bundles([t or "" for t in batch.column("text").to_pylist()],
+                                      np.arange(batch.num_rows))
             norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
             cosines = np.hstack([vectors @ matrix / norms, np.full((len(norms), 1), -2)])
             best = np.where(filled, cosines.argmax(1), len(names) - 1)

@@ -94,7 +94,8 @@ def write_records(documents: DataFrame, tokenizer: str, end_id: int, folder: str
                 any_rows = True
                 packed = memo.encode([t or "" for t in batch.column("text").to_pylist()])
                 ids = batch.column("doc_id").to_pylist()
-                records = [frame(struct.pack(_HEAD, i, width) + p + end) for i, p in zip(ids, packed)]
+                records = [frame(struct.pack(_HEAD, i, width) + p + end)
+                           for i, p in zip(ids, packed)]
                 out.write(b"".join(records))
                 sizes = np.array([len(r) for r in records])
                 offsets = at + np.cumsum(sizes) - sizes
@@ -126,7 +127,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array(x, kind) for x, kind in
-                 zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "start", "ids"])
+                 zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))],
+                ["doc_id", "start", "ids"])
 
         for file in (row for b in batches for row in b.to_pylist()):
             rows, start, held = [], file["start"], 0

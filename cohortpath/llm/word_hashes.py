@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 
 _M = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier of the polynomial word hash
-_WINDOW = 1 << 20  # bytes hashed at a time
+_WINDOW = 1 << 18  # bytes hashed at a time
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -67,7 +67,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         upto = max(done + 1, int(np.searchsorted(ends, low + _WINDOW, side="right")))
         high = ends[upto - 1]
         size = int(high - low)
-        up, down = _powers(max(_WINDOW, 1 << size.bit_length()))
+        up, down = _powers(_WINDOW if size <= _WINDOW else 1 << size.bit_length())
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(table[data[low:high]] * up[:size], out=sums[1:])
         s, e = starts[done:upto] - low, ends[done:upto] - low
