@@ -147,7 +147,7 @@ def cohort_first_touches(tables: Mapping[str, DataFrame], cohort: DataFrame) ->
     """
     spark = cohort.sparkSession
     limit = int(spark.conf.get("cohortpath.cohort.broadcastRows", str(COHORT_BROADCAST_ROWS)))
-    if cohort.limit(limit + 1).count() <= limit:
+    if cohort.count() <= limit:
         first = first_touches(product_touches(tables).join(F.broadcast(cohort), "user_id",
                                                            "left_semi"))
     else:

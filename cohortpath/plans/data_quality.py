@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from cohortpath.operators.milestones import union_all
 from cohortpath.session import job_store
-from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS, USER_TABLE, read_tables
+from cohortpath.sources.tables import (
+    ACTIVITY_TABLES, ALL_TABLES, TABLE_SCHEMAS, USER_TABLE, read_tables,
+)
 
 
 def _user_ids(users: DataFrame) -> DataFrame:
@@ -206,6 +208,8 @@ def activity_validation_job(spark: SparkSession, tables_dir: str,
     """
     out_dir = out_dir or job_store(spark, tables_dir, "validated")
     tables = read_tables(spark, tables_dir, validate=True)
+    for name in ALL_TABLES:
+        tables[name]  # opening a table checks it
     classified = validate_activity(tables)
     write_validated(classified, out_dir)
     return validation_counts(spark, out_dir, classified)

@@ -377,9 +377,12 @@ def monthly_flow_report_job(spark: SparkSession, tables_dir: str, year: str = "2
 
 
 def save_month(edges: DataFrame, period: Period, snapshot_dir: str) -> None:
-    """Store one month's edges as its partition of a month-keyed snapshot table."""
-    write_months(edges.select(F.lit(period.start.date()).cast("date").alias(MONTH_KEY),
-                              *EDGE_SCHEMA.names), snapshot_dir)
+    """Store one month's edges as its partition of a month-keyed snapshot table.
+
+    The month's own folder is replaced, so a month without edges is emptied.
+    """
+    (edges.select(*EDGE_SCHEMA.names).coalesce(1).write.mode("overwrite")
+     .parquet(f"{snapshot_dir}/{MONTH_KEY}={period.start.date()}"))
 
 
 def load_month(spark: SparkSession, snapshot_dir: str, period: Period) -> DataFrame:
@@ -390,14 +393,14 @@ def load_month(spark: SparkSession, snapshot_dir: str, period: Period) -> DataFr
 
 
 def previous_month_flow_report_job(spark: SparkSession, tables_dir: str,
-                                   run_date: dt.date | None = dt.date(2024, 7, 15)) -> DataFrame:
-    """Scheduled report: edges of the cohort registered in the month before ``run_date``."""
+                                   run_date: dt.date | None = None) -> DataFrame:
+    """Scheduled report: edges of the cohort of the month before ``run_date`` (default today)."""
     return previous_month_flow(read_tables(spark, tables_dir), run_date)
 
 
 def previous_day_flow_report_job(spark: SparkSession, tables_dir: str,
-                                 run_date: dt.date | None = dt.date(2024, 7, 15)) -> DataFrame:
-    """Daily report: edges of the cohort registered on the day before ``run_date``."""
+                                 run_date: dt.date | None = None) -> DataFrame:
+    """Daily report: edges of the cohort of the day before ``run_date`` (default today)."""
     return previous_day_flow(read_tables(spark, tables_dir), run_date)
 
 
@@ -453,15 +456,14 @@ def flow_month_over_month_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return month_over_month(flow_by_month(read_tables(spark, tables_dir), "last_midnight"))
 
 
-def flow_edges_approx(steps: DataFrame, rsd: float = 0.01, accuracy: int = 10000) -> DataFrame:
-    """Approximate edges: HyperLogLog++ distinct users and a quantile-sketch median.
+def flow_edges_approx(steps: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Edges with exact distinct users and a median from a quantile sketch.
 
-    Both aggregates keep a fixed-size sketch per group, so a heavy edge costs
-    bounded memory; one shuffle of partial sketches replaces the exact plan's
-    extra passes.
+    The sketch has a fixed size per group, so a heavy edge costs bounded memory;
+    one shuffle of partial sketches replaces the exact plan's extra passes.
     """
     return steps.groupBy("source", "target").agg(
-        F.approx_count_distinct("user_id", rsd).alias("uniques"),
+        F.sum("first_on_edge").alias("uniques"),
         F.percentile_approx("diff", 0.5, accuracy).alias("avg_time"))
 
 
@@ -494,9 +496,14 @@ def sankey_links(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 def sankey_from_snapshot_job(spark: SparkSession, tables_dir: str,
                              snapshot_dir: str | None = None,
                              nodes_dir: str | None = None) -> DataFrame:
-    """Reload June 2024's saved edges and emit the Sankey links; nodes go to a side table."""
-    snapshot_dir = snapshot_dir or job_store(spark, tables_dir, "monthly_flow")
-    monthly_flow_report_job(spark, tables_dir, "2024", "June", snapshot_dir)
+    """Reload June 2024's saved edges and emit the Sankey links; nodes go to a side table.
+
+    A given ``snapshot_dir`` is only read: if it holds no such month, there are no
+    links. Without one, the monthly report saves the month first.
+    """
+    if snapshot_dir is None:
+        snapshot_dir = job_store(spark, tables_dir, "monthly_flow")
+        monthly_flow_report_job(spark, tables_dir, "2024", "June", snapshot_dir)
     edges = load_month(spark, snapshot_dir, JUNE_2024)
     links, nodes = sankey_links(edges)
     nodes.write.mode("overwrite").parquet(nodes_dir or job_store(spark, tables_dir, "sankey_nodes"))

@@ -80,9 +80,14 @@ def read_first_touches(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(FIRST_TOUCH_SCHEMA).parquet(store_dir)
 
 
-def merge_first_touches(spark: SparkSession, batch_first: DataFrame, store_dir: str) -> DataFrame:
+def merge_first_touches(spark: SparkSession, batch_first: DataFrame, store_dir: str,
+                        changed_users_dir: str | None = None) -> DataFrame:
     """Merge a batch's first touches into the stored table; return the rows that changed.
 
+    With ``changed_users_dir``, the users of those rows are stored there before the
+    table is touched. A folder that an earlier, broken-off run completed is kept:
+    after such a run the table may hold the batch already and show no change.
+
     Changed rows are new (user, label) pairs and pairs whose time went down.
     The merged buckets are checkpointed before being written back, so the write
     never reads the folder it replaces.
@@ -95,6 +100,8 @@ def merge_first_touches(spark: SparkSession, batch_first: DataFrame, store_dir:
                       | (F.col("b.first_time") < F.col("s.first_time")))
                .select("bucket", "user_id", "label", F.col("b.first_time").alias("first_time")))
     changed = materialize(changed, "changed")
+    if changed_users_dir and not _exists(spark, f"{changed_users_dir}/_SUCCESS"):
+        changed.select("user_id").distinct().write.mode("overwrite").parquet(changed_users_dir)
     touched = changed.select("bucket").distinct()
     merged = materialize(stored.join(touched, "bucket", "left_semi").unionByName(changed)
                          .groupBy("bucket", "user_id", "label")
@@ -188,31 +195,38 @@ def refresh_month_edges(spark: SparkSession, delivery_id: str, delivery: Mapping
         batch = {a.name: _delivery_table(spark, delivery, a.name) for a in ACTIVITY_TABLES}
         batch["markets"] = markets
         return apply_to_month_edges(spark, new_users, users,
-                                    first_touches(product_touches(batch)), state_dir, rule)
+                                    first_touches(product_touches(batch)), state_dir, delivery_id,
+                                    rule)
 
 
 def apply_to_month_edges(spark: SparkSession, new_signups: DataFrame, all_signups: DataFrame,
-                         batch_first: DataFrame, state_dir: str,
+                         batch_first: DataFrame, state_dir: str, delivery_id: str,
                          rule: str = "last_midnight") -> list:
     """Merge a batch's product first touches and rewrite the month edges that change.
 
     ``new_signups`` are the batch's own sign-up rows, already included in
     ``all_signups``. Returns the first days of the months rewritten (at most
-    one per registration month).
+    one per registration month). After a stop at any point, applying the batch
+    again under the same ``delivery_id`` completes it.
     """
     with stage_scope(spark):
-        return _apply_to_month_edges(spark, new_signups, all_signups, batch_first, state_dir, rule)
+        return _apply_to_month_edges(spark, new_signups, all_signups, batch_first, state_dir,
+                                     delivery_id, rule)
 
 
 def _apply_to_month_edges(spark: SparkSession, new_signups: DataFrame, all_signups: DataFrame,
-                          batch_first: DataFrame, state_dir: str, rule: str) -> list:
+                          batch_first: DataFrame, state_dir: str, delivery_id: str,
+                          rule: str) -> list:
     touches_dir, edges_dir = f"{state_dir}/first_touches", f"{state_dir}/edges"
-    changed = merge_first_touches(spark, batch_first, touches_dir)
+    users_dir = f"{state_dir}/changed_users/{delivery_id}"
+    changed = merge_first_touches(spark, batch_first, touches_dir, users_dir)
+    changed_users = (spark.read.schema("user_id long").parquet(users_dir)
+                     .union(changed.select("user_id")).distinct())
 
     # Months whose cohorts hold a changed user or a new sign-up row.
     month_rows = monthly_signups(signups(all_signups), rule)
     affected = union_all([
-        month_rows.join(changed.select("user_id").distinct(), "user_id", "left_semi")
+        month_rows.join(changed_users, "user_id", "left_semi")
         .select(MONTH_KEY),
         monthly_signups(signups(new_signups), rule).select(MONTH_KEY),
     ]).distinct()

@@ -177,8 +177,13 @@ def milestones_statement(spark: SparkSession, tables, start: str, end: str) -> D
     """Run the milestone query as one SQL statement with the period as bound parameters.
 
     ``start`` and ``end`` travel as parameter values, never as statement text;
-    text that is not a timestamp makes the statement fail.
+    text that is not a timestamp raises before any table is read.
     """
+    given = spark.sql("SELECT try_cast(:start AS timestamp_ntz), try_cast(:end AS timestamp_ntz)",
+                      args={"start": start, "end": end}).first()
+    for value, parsed in zip((start, end), given):
+        if parsed is None:
+            raise ValueError(f"not a timestamp: {value!r}")
     text = _STATEMENT_FILE.read_text()
     frames = {name: tables[name] for name in REPORT_TABLES}
     return spark.sql(text, args={"start": start, "end": end}, **frames)

@@ -7,6 +7,7 @@ fast when a column is missing or has another type.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,30 +109,49 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, validate: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, validate: bool = True) -> DataFrame:
     """Read one raw table as its documented columns.
 
-    By default the declared schema is handed to the reader: no file footer is
-    read on the driver, the types are fixed, and a column stored with another
-    type fails the scan. With ``validate`` the stored schema is read first and
-    checked, so a missing column or a wrong type fails before any job runs.
+    The stored schema is read first, so a missing column or a wrong type raises
+    :class:`SchemaMismatch` before any job runs. Without ``validate`` the declared
+    schema is handed to the reader unchecked: no footer is read on the driver, but
+    a missing column then reads as null. ``tables_dir`` may also be a
+    :func:`catalog_source`.
     The scan stays lazy either way: only the columns a later projection uses
     are read, and filters on them are pushed into the Parquet reader.
     """
-    path = table_path(tables_dir, name)
+    if tables_dir.startswith(CATALOG):
+        df = spark.table(_catalog_names(tables_dir)[name])
+    elif validate or name not in TABLE_SCHEMAS:
+        df = spark.read.parquet(table_path(tables_dir, name))
+    else:
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
     if name not in TABLE_SCHEMAS:
-        return spark.read.parquet(path)
-    if validate:
-        df = spark.read.parquet(path)
-        check_schema(df, name)
-        return df.select(*TABLE_SCHEMAS[name].names)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return df
+    check_schema(df, name)
+    return df.select(*TABLE_SCHEMAS[name].names)
+
+
+# Leads a source that names catalog tables instead of a folder.
+CATALOG = "catalog:"
+
+
+def catalog_source(names: Mapping[str, str]) -> str:
+    """The source string of catalog tables, for use wherever a folder of tables is taken.
+
+    ``names`` maps each raw table to its name in the catalog, such as ``database.table``.
+    """
+    return CATALOG + ",".join(f"{name}={table}" for name, table in sorted(names.items()))
+
+
+def _catalog_names(source: str) -> dict[str, str]:
+    return dict(part.split("=", 1) for part in source.removeprefix(CATALOG).split(","))
 
 
 class Tables(dict):
     """Lazily read raw tables, keyed by name; a table is opened on first use."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, validate: bool = False):
+    def __init__(self, spark: SparkSession, tables_dir: str, validate: bool = True):
         super().__init__()
         self.spark = spark
         self.tables_dir = tables_dir
@@ -143,6 +163,6 @@ class Tables(dict):
         return df
 
 
-def read_tables(spark: SparkSession, tables_dir: str, validate: bool = False) -> Tables:
+def read_tables(spark: SparkSession, tables_dir: str, validate: bool = True) -> Tables:
     """A name → DataFrame mapping over the raw tables in ``tables_dir``."""
     return Tables(spark, tables_dir, validate)

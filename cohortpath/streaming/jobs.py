@@ -34,7 +34,7 @@ from cohortpath.plans.incremental import (
     apply_to_month_edges, merge_first_touches, read_first_touches, read_month_edges,
     remember_signups,
 )
-from cohortpath.session import stage_scope
+from cohortpath.session import materialize, stage_scope
 from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS
 
 MONTH_KEY = "cohort_month"
@@ -132,13 +132,15 @@ def start_cohort_flow_stream(spark: SparkSession, folders: Mapping[str, str], ma
     touches = _touch_stream(streams, markets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        signup_rows = batch.where(F.col("label") == REGISTRATION).select(
-            "user_id", F.col("ts").alias("registered_date"))
-        all_signups = remember_signups(session, f"batch-{batch_id}", signup_rows, state_dir)
-        products = batch.where(F.col("label") != REGISTRATION)
-        apply_to_month_edges(session, signup_rows, all_signups, first_touches(products),
-                             state_dir, rule)
+        session, delivery_id = batch.sparkSession, f"batch-{batch_id}"
+        with stage_scope(session):
+            batch = materialize(batch, "micro-batch")  # read from its files once
+            signup_rows = batch.where(F.col("label") == REGISTRATION).select(
+                "user_id", F.col("ts").alias("registered_date"))
+            all_signups = remember_signups(session, delivery_id, signup_rows, state_dir)
+            products = batch.where(F.col("label") != REGISTRATION)
+            apply_to_month_edges(session, signup_rows, all_signups, first_touches(products),
+                                 state_dir, delivery_id, rule)
 
     return (touches.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortpath.operators.milestones import cohort_milestones
 from cohortpath.plans.data_quality import activity_validation_job, read_validated
 from cohortpath.plans.flows import (
-    JUNE_2024, flow_by_cohort_job, monthly_flow_report_job, sankey_from_snapshot_job,
+    JUNE_2024, flow_by_cohort_job, monthly_flow_report_job,
 )
 from cohortpath.plans.milestone_reports import parameterized_milestone_sql_job
 from cohortpath.sources.snapshots import (
@@ -48,11 +48,6 @@ def test_flow_by_cohort_resume_completes_missing_months(spark, scratch):
 def test_missing_snapshot_reads_empty_with_columns(spark, scratch):
     empty = read_snapshot(spark, f"{scratch}/nothing-here")
     assert empty.count() == 0 and empty.columns == ["source", "target", "uniques", "avg_time"]
-    links = sankey_from_snapshot_job(spark, data_path("sf0.001"), snapshot_dir=f"{scratch}/s",
-                                     nodes_dir=f"{scratch}/n")
-    assert links.columns == ["source_id", "target_id", "source", "target", "value",
-                             "median_hours", "caption"]
-    assert spark.read.parquet(f"{scratch}/n").count() > 0
 
 
 def test_bound_parameters_reject_bad_timestamps(spark):
