@@ -139,6 +139,17 @@ def next_month_start(month_first: Column) -> Column:
     return _ntz(F.add_months(month_first, 1))
 
 
+def previous_month_bounds(day: Column) -> tuple[Column, Column]:
+    """First instant and 23:59:59 of the last day of the month before each date's month."""
+    first = F.add_months(cohort_month(day), -1)
+    return _ntz(first), month_end_last_second(first)
+
+
+def previous_day_bounds(day: Column) -> tuple[Column, Column]:
+    """00:00:00 and 23:59:59 of the day before each date."""
+    return _ntz(F.date_sub(day, 1)), _ntz(day) - F.expr("INTERVAL 1 SECOND")
+
+
 def in_period(ts: Column, rule: str) -> Column:
     """Does ``ts`` fall in its own month's period under ``rule``."""
     first = cohort_month(ts)

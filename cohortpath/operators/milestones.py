@@ -38,8 +38,8 @@ QUALIFYING_MARKET_STATUS = 3
 DEPOSIT_STATUS = 1
 
 def touch_rows(df: DataFrame, user_col: str, time_col: str, label: Column | str,
-               where: Column | None = None) -> DataFrame:
-    """Project qualifying rows of one source to ``(user_id, label, ts)``.
+               where: Column | None = None, kept: Sequence[str] = ()) -> DataFrame:
+    """Project qualifying rows of one source to ``(user_id, label, ts)`` and the columns ``kept``.
 
     Rows with a null user, time or label can never make a milestone and are
     dropped here, so the filter is pushed into the scan.
@@ -49,7 +49,8 @@ def touch_rows(df: DataFrame, user_col: str, time_col: str, label: Column | str,
     if where is not None:
         keep = where & keep
     return df.where(keep).select(
-        F.col(user_col).alias("user_id"), label_col.alias("label"), F.col(time_col).alias("ts"))
+        F.col(user_col).alias("user_id"), label_col.alias("label"), F.col(time_col).alias("ts"),
+        *kept)
 
 
 def arcade_label(code: Column) -> Column:
@@ -71,26 +72,36 @@ def qualifying_bids(bids: DataFrame, markets: DataFrame) -> DataFrame:
         "bid_id", "userid", "marketid", "createdat")
 
 
-def product_touches(tables: Mapping[str, DataFrame]) -> DataFrame:
+def product_touches(tables: Mapping[str, DataFrame], cohort: DataFrame | None = None) -> DataFrame:
     """All qualifying product touches of the platform's seven activity sources.
 
     For the stats product a bid counts when its market has a qualifying row;
-    a left-semi join keeps each bid once however many such rows exist.
+    a left-semi join keeps each bid once however many such rows exist. With
+    ``cohort``, user ids few enough to broadcast, only their touches are returned,
+    and only their bids meet the markets.
     """
+    def of_cohort(touches: DataFrame) -> DataFrame:
+        if cohort is None:
+            return touches
+        return touches.join(F.broadcast(cohort), "user_id", "left_semi")
+
     arcade = touch_rows(tables["arcade_txns"], "user_id", "date_added",
                         arcade_label(F.col("arcade_type")),
                         F.col("arcade_type").isin(list(ARCADE_LABELS)))
     fantasy = touch_rows(tables["fantasy_txns"], "user_id", "date_added", "DFS",
                          (F.col("admin_status") == FANTASY_ADMIN_STATUS)
                          & (F.col("league_status") == FANTASY_LEAGUE_STATUS))
-    bids = tables["bids"].join(qualifying_markets(tables["markets"]), "marketid", "left_semi")
-    stats_bids = touch_rows(bids, "userid", "createdat", "Stats_Pro")
+    bids = of_cohort(touch_rows(tables["bids"], "userid", "createdat", "Stats_Pro",
+                                kept=["marketid"]))
+    stats_bids = bids.join(qualifying_markets(tables["markets"]), "marketid", "left_semi") \
+        .select("user_id", "label", "ts")
     stats = touch_rows(tables["stats_txns"], "user_id", "transaction_date", "Stats_Pro")
     leagues = touch_rows(tables["league_entries"], "user_id", "date_added", "Predictor_Leagues")
     stocks = touch_rows(tables["stock_txns"], "user_id", "transaction_date", "Player_Stocks")
     deposits = touch_rows(tables["payments"], "user_id", "date_added", "deposit",
                           F.col("status") == DEPOSIT_STATUS)
-    return union_all([arcade, fantasy, stats_bids, stats, leagues, stocks, deposits])
+    others = union_all([arcade, fantasy, stats, leagues, stocks, deposits])
+    return of_cohort(others).unionByName(stats_bids)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -148,8 +159,7 @@ def cohort_first_touches(tables: Mapping[str, DataFrame], cohort: DataFrame) ->
     spark = cohort.sparkSession
     limit = int(spark.conf.get("cohortpath.cohort.broadcastRows", str(COHORT_BROADCAST_ROWS)))
     if cohort.count() <= limit:
-        first = first_touches(product_touches(tables).join(F.broadcast(cohort), "user_id",
-                                                           "left_semi"))
+        first = first_touches(product_touches(tables, cohort))
     else:
         first = first_touches(product_touches(tables)).join(cohort, "user_id", "inner")
     return first.select("user_id", F.col("label").alias("play_type"),

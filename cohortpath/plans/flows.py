@@ -25,7 +25,7 @@ from cohortpath.operators.milestones import cohort_milestones, milestones_by_mon
 from cohortpath.plans.milestone_reports import (
     COHORT_MILESTONES_SQL, JUNE_2024, PRODUCT_TOUCHES_SQL,
 )
-from cohortpath.session import job_store
+from cohortpath.session import job_store, materialize, stage_scope
 from cohortpath.sources.snapshots import (
     EDGE_SCHEMA, MONTH_MILESTONE_SCHEMA, read_months, stored_months, write_months,
 )
@@ -404,33 +404,42 @@ def previous_day_flow_report_job(spark: SparkSession, tables_dir: str,
     return previous_day_flow(read_tables(spark, tables_dir), run_date)
 
 
+# Months computed and committed at a time.
+MONTHS_AT_ONCE = 12
+
+
 def store_flow_by_month(spark: SparkSession, tables, out_dir: str, rule: str,
-                        resume: bool = False) -> DataFrame:
+                        resume: bool = False, months_at_once: int = MONTHS_AT_ONCE) -> DataFrame:
     """Compute every month's edges and store them partitioned by month.
 
+    Months are committed in groups, so a stop loses the work on one group at most.
     With ``resume``, months already stored are left unchanged and only the
     missing ones are computed (a restart after a stop); otherwise every month is
-    recomputed and the table replaced.
+    recomputed and the first group replaces the table.
     """
-    milestones = milestones_by_month(tables, rule, collapsed=True)
-    if resume:
-        # One value per stored month: read before the write, so the write plan
-        # never scans the folder it writes to.
-        done = [r[0] for r in stored_months(spark, out_dir).collect()]
-        if done:
+    with stage_scope(spark):
+        milestones = milestones_by_month(tables, rule, collapsed=True)
+        if resume:
+            done = [r[0] for r in stored_months(spark, out_dir).collect()]  # one value per month
             milestones = milestones.where(~F.col(MONTH_KEY).isin(done))
-        edges = flow_by_month(tables, rule, milestones)
-        write_months(edges, out_dir)
-    else:
-        edges = flow_by_month(tables, rule, milestones)
-        edges.repartition(MONTH_KEY).write.mode("overwrite").partitionBy(MONTH_KEY).parquet(out_dir)
+        milestones = materialize(milestones, "milestones")
+        months = sorted(r[0] for r in milestones.select(MONTH_KEY).distinct().collect())
+        for k in range(0, max(1, len(months)), months_at_once):
+            group = milestones.where(F.col(MONTH_KEY).isin(months[k:k + months_at_once]))
+            write_months(flow_by_month(tables, rule, group), out_dir, keep_others=resume or k > 0)
     return read_months(spark, out_dir)
 
 
 def flow_by_cohort_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       resume: bool = False) -> DataFrame:
-    """Flow edges of every monthly cohort (last-midnight rule) in one job, stored per month."""
+                       resume: bool = False, run_id: str | None = None) -> DataFrame:
+    """Flow edges of every monthly cohort (last-midnight rule) in one job, stored per month.
+
+    A run with a ``run_id`` keeps its months in a folder of that name; started again
+    under the same id after a stop, it only does the months that are missing.
+    """
     out_dir = out_dir or job_store(spark, tables_dir, "flow_by_cohort")
+    if run_id:
+        out_dir, resume = f"{out_dir}-{run_id}", True
     return store_flow_by_month(spark, read_tables(spark, tables_dir), out_dir,
                                "last_midnight", resume)
 

@@ -15,7 +15,8 @@ Two stored tables follow them:
   marker row that readers skip, so clearing never deletes files by path.
 
 Sign-up rows and market rows are kept per delivery id: re-running a delivery
-replaces its own rows instead of appending them again.
+replaces its own rows instead of appending them again. So are bids whose market
+doesn't qualify yet; the delivery that brings the market's status counts them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortpath.operators.milestones import (
-    REGISTRATION, collapse_repeats, first_touches, monthly_signups, product_touches, signups, union_all,
+    REGISTRATION, collapse_repeats, first_touches, monthly_signups, product_touches,
+    qualifying_markets, signups, union_all,
 )
 from cohortpath.plans.flows import MONTH_KEY, flow_by_month
 from cohortpath.session import materialize, stage_scope
@@ -122,6 +124,7 @@ def upsert_first_touches(spark: SparkSession, delivery_id: str,
         new_users, _, markets = _remember_dimensions(spark, delivery_id, delivery, state_dir)
         batch = {a.name: _delivery_table(spark, delivery, a.name) for a in ACTIVITY_TABLES}
         batch["markets"] = markets
+        batch["bids"] = _bids_to_count(spark, delivery_id, delivery, markets, state_dir)
         batch["app_users"] = new_users
         return merge_first_touches(spark, delivery_first_touches(batch),
                                    f"{state_dir}/first_touches").count()
@@ -144,6 +147,13 @@ MARKET_SCHEMA = T.StructType([
 ])
 
 
+WAITING_BID_SCHEMA = T.StructType([
+    T.StructField("userid", T.LongType(), True),
+    T.StructField("marketid", T.LongType(), True),
+    T.StructField("createdat", T.TimestampNTZType(), True),
+])
+
+
 def _store_by_delivery(df: DataFrame, path: str, delivery_id: str) -> None:
     (df.withColumn("delivery", F.lit(delivery_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("delivery").parquet(path))
@@ -175,6 +185,25 @@ def _remember_dimensions(spark: SparkSession, delivery_id: str, delivery: Mappin
     return new_users, users, _read_by_delivery(spark, markets_dir, MARKET_SCHEMA)
 
 
+def _bids_to_count(spark: SparkSession, delivery_id: str, delivery: Mapping[str, DataFrame],
+                   markets: DataFrame, state_dir: str) -> DataFrame:
+    """A delivery's bids, and earlier ones whose market gets its qualifying status with it.
+
+    Of the bids on other markets, each user's earliest per market waits in
+    ``state_dir`` for a delivery with that status.
+    """
+    path, columns = f"{state_dir}/waiting_bids", WAITING_BID_SCHEMA.names
+    bids = _delivery_table(spark, delivery, "bids").select(*columns)
+    waiting = (bids.where("userid is not null and createdat is not null")
+               .join(qualifying_markets(markets), "marketid", "left_anti")
+               .groupBy("userid", "marketid").agg(F.min("createdat").alias("createdat")))
+    _store_by_delivery(waiting, path, delivery_id)
+    new_status = qualifying_markets(_delivery_table(spark, delivery, "markets"))
+    released = _read_by_delivery(spark, path, WAITING_BID_SCHEMA).join(
+        new_status, "marketid", "left_semi")
+    return bids.unionByName(released)
+
+
 def read_month_edges(spark: SparkSession, edges_dir: str) -> DataFrame:
     """Stored month edges without the markers of cleared months."""
     if not _exists(spark, edges_dir):
@@ -194,6 +223,7 @@ def refresh_month_edges(spark: SparkSession, delivery_id: str, delivery: Mapping
         new_users, users, markets = _remember_dimensions(spark, delivery_id, delivery, state_dir)
         batch = {a.name: _delivery_table(spark, delivery, a.name) for a in ACTIVITY_TABLES}
         batch["markets"] = markets
+        batch["bids"] = _bids_to_count(spark, delivery_id, delivery, markets, state_dir)
         return apply_to_month_edges(spark, new_users, users,
                                     first_touches(product_touches(batch)), state_dir, delivery_id,
                                     rule)

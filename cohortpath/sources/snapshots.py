@@ -35,16 +35,19 @@ MONTH_MILESTONE_SCHEMA = T.StructType([T.StructField(MONTH_KEY, T.DateType(), Tr
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_months(df: DataFrame, path: str, one_task_per_month: bool = True) -> None:
+def write_months(df: DataFrame, path: str, one_task_per_month: bool = True,
+                 keep_others: bool = True) -> None:
     """Write ``df`` partitioned by ``cohort_month``, replacing only the months it holds.
 
+    Without ``keep_others`` the whole table is replaced.
+
     Edge tables hold at most one row per label pair and month, so by default
     each month is written by one task into one file; pass
     ``one_task_per_month=False`` for tables whose months grow with the data.
     """
     if one_task_per_month:
         df = df.repartition(MONTH_KEY)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
      .partitionBy(MONTH_KEY).parquet(path))
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortpath.__main__ import parse, run_job
 from cohortpath.functions.periods import month_period
-from cohortpath.plans import incremental
+from cohortpath.plans import flows, incremental
 from cohortpath.plans.flows import (
     flow_by_month, load_month, monthly_flow, sankey_from_snapshot_job, save_month,
 )
@@ -88,3 +89,35 @@ def test_period_and_catalog_tables_from_the_command_line(spark):
     assert want and rows_of(run_job(spark, args)) == want
     args = parse(["previous_month_flow_report", data_path("sf0.001"), "--run-date", "2024-03-09"])
     assert len(rows_of(run_job(spark, args))) > 0
+
+
+def test_bids_count_once_their_market_gets_its_status_later(spark, scratch):
+    tables = read_tables(spark, data_path("sf0.001"))
+    qualifies = F.coalesce(F.col("marketstatus") == 3, F.lit(False))
+    early = {**{name: tables[name] for name in ALL_TABLES}, "markets": tables["markets"].where(~qualifies)}
+    incremental.upsert_first_touches(spark, "1", early, scratch)
+    late = {"markets": tables["markets"].where(qualifies)}
+    assert incremental.upsert_first_touches(spark, "2", late, scratch) > 0
+    got = incremental.read_first_touches(spark, f"{scratch}/first_touches").drop("bucket")
+    assert rows_of(got) == rows_of(incremental.delivery_first_touches(tables))
+
+
+def test_a_stopped_run_keeps_its_finished_months(spark, scratch, monkeypatch):
+    folder, table = data_path("sf0.001"), f"{scratch}/edges-nightly"
+    write, calls = flows.write_months, []
+
+    def stop_at_second(*args, **options):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(*args, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(flows, "write_months", stop_at_second)
+        with pytest.raises(RuntimeError):
+            flows.flow_by_cohort_job(spark, folder, f"{scratch}/edges", run_id="nightly")
+    finished = {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
+    assert finished
+    done = flows.flow_by_cohort_job(spark, folder, f"{scratch}/edges", run_id="nightly")
+    assert rows_of(done) == rows_of(flow_by_month(read_tables(spark, folder)))
+    assert finished.items() <= {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}.items()

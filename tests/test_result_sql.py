@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import pytest
 
-from cohortpath.plans import cohort_analytics, data_quality, flows, milestone_reports, segments
+from cohortpath.plans import (
+    cohort_analytics, data_quality, flows, milestone_reports, report_requests, segments, sessions,
+)
 from tests.conftest import data_path, duck, rows_of, sql_rows
 
-MODULES = (milestone_reports, flows, cohort_analytics, data_quality, segments)
+MODULES = (milestone_reports, flows, cohort_analytics, data_quality, segments, report_requests,
+           sessions)
 
 NAMES = [
     "registration_cohort", "registration_milestones", "first_arcade_play", "first_fantasy_play",
@@ -30,6 +33,7 @@ NAMES = [
     "orphan_activity", "bids_missing_market", "repeated_registrations",
     "source_quality_profile", "activity_validation",
     "flow_by_signup_platform", "cohort_drop_off", "monthly_active_retention",
+    "report_request_periods", "user_sessions",
 ]
 
 SMALL_SCALE = ["flow_edges", "flow_by_cohort", "cohort_milestones", "milestone_lag_quartiles",
