@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from cohortpath.llm.word_memo import WordMemo
 # How the rank files' vocabularies split a text; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LOOKAHEAD = 2  # characters after a match that can decide where it ends
+_KEPT_PAIRS = 500_000  # verdicts on neighbouring tokens that an encoder remembers
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -90,6 +92,8 @@ class PrefixEncoder:
         known = len(last) if last else 1
         last = (last or [-1]) + [-1] * (len(data) + 1 - known)
         ranks, starts, fits = self.ranks, self._starts, self._fits
+        if len(fits) > _KEPT_PAIRS:
+            fits.clear()
         for start in range(max(0, known - self._longest), len(data)):
             before = last[start]
             for end in range(start + 1, len(data) + 1):
@@ -167,6 +171,19 @@ class EncodedText:
         self.text = text
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(ranks: bytes, split: str) -> tuple[PrefixEncoder, WordMemo]:
+    """The encoder of this Python worker, which its tasks use one after another."""
+    encoder, pattern = PrefixEncoder(parse_ranks(ranks)), regex.compile(split)
+
+    def words(texts: list[str]) -> list[bytes]:
+        return [np.array([i for piece in pattern.findall(text)
+                          for i in encoder.encode_piece(piece.encode())],
+                         dtype=np.int32).tobytes() for text in texts]
+
+    return encoder, WordMemo(words)
+
+
 def encode_documents(documents: DataFrame, ranks: bytes, split: str = SPLIT) -> DataFrame:
     """Encode every text and decode it again: doc_id, ids (array<int>) and decoded (binary).
 
@@ -176,14 +193,7 @@ def encode_documents(documents: DataFrame, ranks: bytes, split: str = SPLIT) ->
     content = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pattern = PrefixEncoder(parse_ranks(content.value)), regex.compile(split)
-
-        def words(texts: list[str]) -> list[bytes]:
-            return [np.array([i for piece in pattern.findall(text)
-                              for i in encoder.encode_piece(piece.encode())],
-                             dtype=np.int32).tobytes() for text in texts]
-
-        memo = WordMemo(words)
+        encoder, memo = _worker_encoder(content.value, split)
         for batch in text_blocks(batches, "text"):
             packed = memo.encode([t or "" for t in batch.column("text").to_pylist()])
             ids = np.frombuffer(b"".join(packed), dtype=np.int32)
