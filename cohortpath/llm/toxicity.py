@@ -4,7 +4,8 @@ One model is learned from texts labelled toxic, one from the ordinary ones. Each
 predicts a letter from the four before it, from its own class's counts. What they
 leave to unseen letters is shared out by backoff counts that both classes have in
 common, so expressions that are rare in both speak for neither. A text's score
-grows with the difference of its two log-likelihoods, normalised by its length.
+grows with the difference of its two log-likelihoods, normalised by its length, and
+with that of its few most telling words, so an insult isn't lost in a long text.
 
 Letters count as a-z without accents, one more for all other letters and a gap
 between words, so a model has at most 28 ** 5 entries, however large the corpus.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from cohortpath.llm.arrow_text import text_blocks
 from cohortpath.llm.folds import fold, held_out
@@ -28,28 +29,48 @@ from cohortpath.llm.letters import basic_letters, letter_codes
 
 SYMBOLS, ORDER = 28, 5
 DISCOUNT = 0.9
+TELLING = 3  # words of a text, by their own likelihood ratio, that count by themselves
 CALIBRATION_FOLD = 3
 CALIBRATION_ROWS = 20_000  # labelled documents that the final logistic curve is fitted on
 TOXIC_FROM = 0.3
 _BLOCK = 1 << 20
 
 
-def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each run of ``ORDER`` symbols, and the text it is in."""
+def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each run of ``ORDER`` symbols, and the text and the word it ends in."""
     codes, owner = letter_codes(texts, basic_letters())
     size = max(0, len(codes) - ORDER + 1)
     grams = np.zeros(size, dtype=np.int64)
     for k in range(ORDER):
         grams = grams * SYMBOLS + codes[k:k + size]
     inside = owner[:size] == owner[len(owner) - size:]
-    return grams[inside], owner[:size][inside]
+    gaps = codes == 0
+    word = (np.cumsum(gaps) - gaps)[len(codes) - size:]  # the gap after a word belongs to it
+    return grams[inside], owner[:size][inside], word[inside]
+
+
+def telling_words(ratios: np.ndarray, owner: np.ndarray, word: np.ndarray,
+                  rows: int) -> np.ndarray:
+    """The highest sums of ``ratios`` over a word, ``TELLING`` of each text; 0 where it has fewer."""
+    top = np.zeros((rows, TELLING))
+    if not len(ratios):
+        return top
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    sums, text = np.add.reduceat(ratios, starts), owner[starts]
+    filled, first, counts = np.unique(text, return_index=True, return_counts=True)
+    for k in range(TELLING):
+        best = np.maximum.reduceat(sums, first)
+        top[filled, k] = np.where(np.isfinite(best), best, 0)
+        equal = np.flatnonzero(sums == np.repeat(best, counts))
+        sums[equal[np.diff(text[equal], prepend=-1) != 0]] = -np.inf
+    return top
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
     """How often each n-gram occurs: gram, toxic, fold, n. From columns text, toxic, fold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text", 4 * _BLOCK):
-            grams, owner = _grams(batch.column("text").to_pylist())
+            grams, owner, _ = _grams(batch.column("text").to_pylist())
             group = (batch.column("toxic").to_numpy().astype(np.int64) * 4
                      + batch.column("fold").to_numpy())
             found, n = np.unique(grams * 8 + group[owner], return_counts=True)
@@ -92,27 +113,31 @@ def log_ratios(grams: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> np.ndarra
 
 
 def _sums(documents: DataFrame, ratios: Broadcast) -> DataFrame:
-    """Add the sum of each text's log ratios and their number."""
+    """Add the sum of each text's log ratios, their number and its most telling words' sums."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text", _BLOCK):
             rows = batch.num_rows
-            grams, owner = _grams([t or "" for t in batch.column("text").to_pylist()])
-            sums = np.bincount(owner, ratios.value[grams].astype(np.float64), rows)
+            grams, owner, word = _grams([t or "" for t in batch.column("text").to_pylist()])
+            own = ratios.value[grams].astype(np.float64)
+            sums = np.bincount(owner, own, rows)
+            telling = telling_words(own, owner, word, rows)
             others = [k for k, name in enumerate(batch.schema.names) if name != "text"]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(k) for k in others), pa.array(sums),
-                 pa.array(np.bincount(owner, minlength=rows))],
-                [*(batch.schema.names[k] for k in others), "ratio", "grams"])
+                 pa.array(np.bincount(owner, minlength=rows)), pa.array(telling.tolist())],
+                [*(batch.schema.names[k] for k in others), "ratio", "grams", "telling"])
 
     fields = [f for f in documents.schema.fields if f.name != "text"]
     return documents.mapInArrow(run, StructType(
-        [*fields, StructField("ratio", DoubleType()), StructField("grams", LongType())]))
+        [*fields, StructField("ratio", DoubleType()), StructField("grams", LongType()),
+         StructField("telling", ArrayType(DoubleType()))]))
 
 
 def _features() -> list:
-    """The difference of log-likelihoods per letter, and by the root of the length."""
+    """The difference of log-likelihoods per letter, by the root of the length, and by word."""
     n = F.greatest("grams", F.lit(1))
-    return [F.lit(1.0), F.col("ratio") / n * 100, F.col("ratio") / F.sqrt(n)]
+    return [F.lit(1.0), F.col("ratio") / n * 100, F.col("ratio") / F.sqrt(n),
+            *(F.col("telling")[k] for k in range(TELLING))]
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -151,7 +176,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS))
     trial = spark.sparkContext.broadcast(log_ratios(grams[rest], toxic[rest], n[rest]))
     scored = _sums(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), trial)
-    rows = np.array(scored.select("toxic", *_features()).collect(), dtype=float).reshape(-1, 4)
+    rows = np.array(scored.select("toxic", *_features()).collect(), dtype=float)
+    rows = rows.reshape(-1, 1 + len(_features()))
     trial.unpersist()
     return ToxicityModel(spark.sparkContext.broadcast(log_ratios(grams, toxic, n)),
                          fit_logistic(rows[:, 1:], rows[:, 0]).tolist())
