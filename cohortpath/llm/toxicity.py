@@ -67,7 +67,10 @@ def telling_words(ratios: np.ndarray, owner: np.ndarray, word: np.ndarray,
 
 
 def count_grams(labelled: DataFrame) -> DataFrame:
-    """How often each n-gram occurs: gram, toxic, fold, n. From columns text, toxic, fold."""
+    """How often each n-gram occurs: gram, toxic, n, and calibration, its share in that fold.
+
+    From columns text, toxic and fold.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, "text", 4 * _BLOCK):
             grams, owner, _ = _grams(batch.column("text").to_pylist())
@@ -80,7 +83,10 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 
     return (labelled.select("text", F.col("toxic").cast("int"), F.col("fold").cast("long"))
             .mapInArrow(run, "gram long, toxic long, fold long, n long")
-            .groupBy("gram", "toxic", "fold").agg(F.sum("n").alias("n")))
+            .groupBy(F.col("gram").cast("int"), F.col("toxic").cast("byte")).agg(
+                F.sum("n").alias("n"),
+                F.sum(F.when(F.col("fold") == CALIBRATION_FOLD, F.col("n")).otherwise(0))
+                .alias("calibration")))
 
 
 def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -169,12 +175,13 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = (labels.where("toxic in (0, 1)").where(~held_out())
              .select("doc_id", "toxic", fold().cast("long").alias("fold")))
     texts = documents.where(~held_out()).where("text is not null").select("doc_id", "text")
-    counts = count_grams(texts.join(known, "doc_id")).toPandas()  # bounded by the alphabet
-    grams, toxic, part, n = (counts[c].to_numpy() for c in ("gram", "toxic", "fold", "n"))
-    rest = part != CALIBRATION_FOLD
+    counts = count_grams(texts.join(known, "doc_id")).toArrow()  # bounded by the alphabet
+    grams, toxic, n, calibration = (column.to_numpy() for column in counts.columns)
+    rest = n > calibration
     sample = (known.where(F.col("fold") == CALIBRATION_FOLD)
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_ROWS))
-    trial = spark.sparkContext.broadcast(log_ratios(grams[rest], toxic[rest], n[rest]))
+    trial = spark.sparkContext.broadcast(log_ratios(
+        grams[rest], toxic[rest], (n - calibration)[rest]))
     scored = _sums(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), trial)
     rows = np.array(scored.select("toxic", *_features()).collect(), dtype=float)
     rows = rows.reshape(-1, 1 + len(_features()))
