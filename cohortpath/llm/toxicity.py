@@ -129,7 +129,7 @@ def _sums(documents: DataFrame, ratios: Broadcast) -> DataFrame:
             telling = telling_words(own, owner, word, rows)
             others = [k for k, name in enumerate(batch.schema.names) if name != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(k) for k in others), pa.array(sums),
+                [*(batch.column(k) for k in others), pa.array(sums, pa.float64()),
                  pa.array(np.bincount(owner, minlength=rows)), pa.array(telling.tolist())],
                 [*(batch.schema.names[k] for k in others), "ratio", "grams", "telling"])
 
