@@ -14,14 +14,15 @@ Jaccard similarity reaches the threshold, and linked documents form components.
    forest, whose components are the result.
 
 Large buckets and families are split into pairs of blocks, so a task never holds
-more than a bounded part of one, and no step writes all pairs of a group. At the
-default threshold, a true link shares no band with a probability below 1e-6.
+more than a bounded part of one, and no step writes all pairs of a group. At any
+threshold, a true link shares no band with a probability below 1e-6.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,10 @@ from cohortpath.llm.word_hashes import mix, random_words, shingle_hashes, word_h
 from cohortpath.session import materialize
 
 WIDTH = 5  # words in a shingle
-BANDS, ROWS = 30, 6  # 1 - (1 - 0.85 ** 6) ** 30 > 1 - 1e-6
+VALUES = 180  # in a signature
+# Values in a band, by the least percentage they are laid out for: both
+# (1 - 0.85 ** 6) ** 30 and (1 - 0.8 ** 5) ** 36 are below 1e-6.
+BAND_ROWS = {85: 6, 80: 5}
 BATCH = 36  # signature values compared at a time
 MISS = 1e-6  # chance taken, per look, of dropping a pair that reaches the threshold
 CELL_NODES = 8_000  # nodes of a bucket held at once
@@ -64,12 +68,12 @@ def _matrix(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype).reshape(len(column), -1)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factors = random_words(3, BANDS * ROWS)
+def _signatures(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    factors, n_bands = random_words(3, VALUES), VALUES // rows
     for batch in text_blocks(batches, "text", 1 << 20):
         hashes, at = text_shingles(batch.column("text"))
         n, full = np.diff(at), np.flatnonzero(np.diff(at))
-        least = np.zeros((len(n), BANDS * ROWS), dtype=np.uint32)
+        least = np.zeros((len(n), VALUES), dtype=np.uint32)
         node = np.zeros((len(n), 2), dtype=np.uint64)
         if len(full):
             for k, factor in enumerate(factors):
@@ -77,12 +81,12 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 least[full, k] = np.minimum.reduceat(values, at[full])
             for k in range(2):
                 node[full, k] = np.add.reduceat(mix(hashes + factors[k]), at[full])
-        weights = random_words(4, ROWS)
-        bands = mix((least.reshape(len(n), BANDS, ROWS) * weights).sum(axis=2, dtype=np.uint64)
-                    + np.arange(BANDS, dtype=np.uint64))
+        weights = random_words(4, rows)
+        bands = mix((least.reshape(len(n), n_bands, rows) * weights).sum(axis=2, dtype=np.uint64)
+                    + np.arange(n_bands, dtype=np.uint64))
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("text_id"), pa.array(n), _binary(node),
-            pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * BANDS,
+            pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * n_bands,
                                      bands.ravel().view(np.int64)),
             _binary(least.astype(np.uint16)),
         ], ["doc_id", "text_id", "n_shingles", "node", "bands", "signature"])
@@ -95,7 +99,7 @@ def least_matches(threshold: float) -> list[int]:
     the threshold is that of at most m successes in n + 1 draws at the threshold.
     """
     kept = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, VALUES + 1, BATCH):
         below, m = 0.0, -1
         while below < MISS:
             m += 1
@@ -192,20 +196,22 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (its component's least doc_id), kept.
 
     Documents are linked when 100 * shared shingles >= ``percent`` * shingles of
-    both; ``percent`` is 85 or more. Returns one row per input row, whatever other
+    both; ``percent`` is 80 or more. Returns one row per input row, whatever other
     columns the input has. A text that is null or has no words has no shingles and
     is its own component. Repeated rows share a component. A row without doc_id
     keeps a null doc_id; it links others but never names a component, unless no
     member has an id: then component_id is null. ``kept`` is true for the document
     that names its component, and for a row whose component_id is null.
     """
-    if not 85 <= percent <= 100:
-        raise ValueError("the bands are laid out for a similarity of 85 percent or more")
+    if not min(BAND_ROWS) <= percent <= 100:
+        raise ValueError("the bands are laid out for a similarity of 80 percent or more")
+    rows = next(rows for least, rows in BAND_ROWS.items() if percent >= least)
     texts = documents.select(F.col("doc_id").cast("long"), "text",
                              F.xxhash64("text").alias("text_id"))
     signed = materialize(
-        texts.mapInArrow(_signatures, "doc_id long, text_id long, n_shingles long, node binary, "
-                                      "bands array<long>, signature binary"), "signatures")
+        texts.mapInArrow(partial(_signatures, rows=rows),
+                         "doc_id long, text_id long, n_shingles long, node binary, "
+                         "bands array<long>, signature binary"), "signatures")
     filled = signed.where("n_shingles > 0")
     nodes = filled.groupBy("node").agg(F.min("doc_id").alias("first"))
     one_each = filled.dropDuplicates(["node"])

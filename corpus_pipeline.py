@@ -14,6 +14,8 @@ from cohortpath.llm.folds import held_out
 from cohortpath.llm.jobs import END_OF_PIECE, tokenizer_file
 from cohortpath.session import materialize
 
+SIMILAR_PERCENT = 80  # shared shingles from which a document counts as a near-duplicate
+
 
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter."""
@@ -25,7 +27,7 @@ def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: s
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame,
                                 tables_dir: str) -> DataFrame:
     """Keep the document with the least doc_id of each group of near-duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_duplicates.near_duplicates(docs, SIMILAR_PERCENT).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
