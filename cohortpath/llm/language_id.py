@@ -123,12 +123,12 @@ def learn_prototypes(labelled: DataFrame) -> Prototypes:
 def identify_languages(documents: DataFrame, prototypes: Prototypes) -> DataFrame:
     """Add lang_pred (a learned language) and score (the cosine, 0 if negative).
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text
-    if no language was learned. All columns of ``documents`` are kept, but for an
-    earlier lang_pred or score.
+    A text that is null or has no letter gets ``und`` and 0. If no language was
+    learned, texts with letters get null and 0. All columns of ``documents`` are
+    kept, but for an earlier lang_pred or score.
     """
     kept = documents.drop("lang_pred", "score")
-    names = np.array([*prototypes.languages, UNDETERMINED], dtype=object)
+    names = np.array([*prototypes.languages, None, UNDETERMINED], dtype=object)
     matrix = prototypes.vectors.T
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ def identify_languages(documents: DataFrame, prototypes: Prototypes) -> DataFram
             vectors, filled = bundles([t or "" for t in batch.column("text").to_pylist()],
                                       np.arange(batch.num_rows))
             norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-            cosines = np.hstack([vectors @ matrix / norms, np.full((len(norms), 1), -2)])
+            cosines = np.hstack([vectors @ matrix / norms, np.full((len(norms), 2), -2)])
             best = np.where(filled, cosines.argmax(1), len(names) - 1)
             score = np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(float)
             yield pa.RecordBatch.from_arrays(

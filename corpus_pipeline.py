@@ -21,7 +21,7 @@ def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: s
     """Drop documents in no language: those without text or without a letter."""
     prototypes = language_id.learn_prototypes(docs.where(~held_out()))
     return (language_id.identify_languages(docs, prototypes)
-            .where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns))
+            .where(~F.col("lang_pred").eqNullSafe(language_id.UNDETERMINED)).select(*docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame,
