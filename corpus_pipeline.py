@@ -26,9 +26,19 @@ def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame,
                                 tables_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near-duplicates."""
-    dropped = near_duplicates.near_duplicates(docs, SIMILAR_PERCENT).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates, that with the least doc_id.
+
+    Rows are told apart by a key of their own, as a doc_id may be missing or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(
+        rows.select(F.col("_row").alias("doc_id"), "text"), SIMILAR_PERCENT)
+    kept = (rows.select("_row", "doc_id")
+            .join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+            .select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
