@@ -10,6 +10,7 @@ from __future__ import annotations
 import contextlib
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,11 +72,16 @@ def stage_scope(spark: SparkSession):
         if _SCOPES:
             _SCOPES[-1].extend(written)
         else:
-            jvm = spark.sparkContext._jvm
-            conf = spark.sparkContext._jsc.hadoopConfiguration()
-            for path in written:
-                hpath = jvm.org.apache.hadoop.fs.Path(path)
-                hpath.getFileSystem(conf).delete(hpath, True)
+            _remove(spark, written)
+
+
+def _remove(spark: SparkSession, written: list[str]) -> None:
+    """Remove folders that :func:`materialize` wrote."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in written:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).delete(hpath, True)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -92,3 +98,21 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     if _SCOPES:
         _SCOPES[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame],
+                       name: str = "result") -> DataFrame:
+    """Write what ``build`` returns, as :func:`materialize` does, and drop its stage folders.
+
+    Whatever ``build`` itself materialized is removed once its result is written, so
+    a job of many stages leaves only that result on disk.
+    """
+    _SCOPES.append([])
+    try:
+        result = materialize(build(), name)
+        kept = _SCOPES[-1].pop()
+    finally:
+        _remove(spark, _SCOPES.pop())
+    if _SCOPES:
+        _SCOPES[-1].append(kept)
+    return result
