@@ -11,9 +11,11 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortpath.llm import bit_sliced_search, byte_bpe, language_id, near_duplicates, packing
-from cohortpath.llm import quality_rules, repeated_passages, secret_scan, token_records, toxicity
+from cohortpath.llm import bit_sliced_search, byte_bpe, common_lines, language_id, near_duplicates
+from cohortpath.llm import packing, quality_rules, repeated_passages, secret_scan, spelling_variants
+from cohortpath.llm import token_alignment, token_records, toxicity
 from cohortpath.llm.folds import held_out
 from cohortpath.session import checkpoint_root, materialize
 from cohortpath.sources.tables import table_path
@@ -98,3 +100,29 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of every document that an earlier one holds as well."""
     return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's lines, how many of them others hold too, and a digest of what stays."""
+    return common_lines.drop_common_lines(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+# One in so many runs of letters loses a letter, so that the texts hold misspelt words.
+SLIPS = 31
+
+
+def word_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every longer word of the documents with its usual form and the root of its group."""
+    written = spelling_variants.written_words(_table(spark, tables_dir, "documents"), 7)
+    words = spelling_variants.count_words(spelling_variants.with_slips(written, SLIPS))
+    return spelling_variants.group_variants(materialize(words, "vocabulary"))
+
+
+def tokenizer_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    aligned = token_alignment.align_tokenizers(
+        _table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").read_text(),
+        tokenizer_file("piece_bpe_32k.model").read_bytes(), digest=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best",
+                          F.col("weight_sum").alias("count_sum"), F.col("groups").alias("groups_sha256"))
