@@ -178,6 +178,7 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_documents: int =
                 .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
 
     lost = materialize_result(spark, dropped, "dropped-lines")
-    return docs.join(lost, "doc_id", "left").mapInArrow(
+    # The same join at every size: documents are dealt by id, never the lost lines to all tasks.
+    return docs.join(lost.hint("merge"), "doc_id", "left").mapInArrow(
         partial(_cut, min_chars=min_chars),
         f"doc_id {id_type}, text string, n_lines long, n_dropped long")
