@@ -34,7 +34,8 @@ from cohortpath.llm.word_memo import WordMemo
 from cohortpath.session import materialize
 
 PIECE_TOKENS = 256  # of a text merged as one
-BLOCK_LINKS = 4_000_000  # different links of single documents in a block
+MERGED_BYTES = 1 << 20  # of text merged in lockstep
+BLOCK_LINKS = 2_000_000  # different links of single documents in a block
 
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 _LONGS = pa.list_(pa.int64())
@@ -154,6 +155,21 @@ def _offsets(sizes: list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int64)
 
 
+def spell_texts(ids: list[np.ndarray], tokens: list[bytes], texts: list[bytes]) -> np.ndarray:
+    """Whether each text's tokens are its bytes, end to end. No text may be empty."""
+    sizes = np.array([len(token) for token in tokens])
+    right = np.array([int(sizes[own].sum()) == len(text) for own, text in zip(ids, texts)], bool)
+    if right.any():
+        every = np.concatenate([own for own, same in zip(ids, right) if same])
+        wanted = [text for text, same in zip(texts, right) if same]
+        starts, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes[every])
+        at = np.repeat(starts[every] - ends + sizes[every], sizes[every]) + np.arange(ends[-1])
+        same = (np.frombuffer(b"".join(tokens), np.uint8)[at]
+                == np.frombuffer(b"".join(wanted), np.uint8))
+        right[right] = np.logical_and.reduceat(same, _offsets([len(text) for text in wanted])[:-1])
+    return right
+
+
 def _align(texts: list[str], tokenizers: tuple, digest: bool) -> dict[str, list]:
     """Counts, groups and links of each text, a column each."""
     led = [" " + text for text in texts]
@@ -161,9 +177,11 @@ def _align(texts: list[str], tokenizers: tuple, digest: bool) -> dict[str, list]
     for memo, dtype, tokens in tokenizers:
         ids = [np.frombuffer(packed, dtype) for packed in memo.encode(led)]
         encoded.append((ids, tokens))
-    kept = [k for k, text in enumerate(led) if len(text) > 1 and all(
-        b"".join(map(tokens.__getitem__, ids[k].tolist())) == text.encode()
-        for ids, tokens in encoded)]
+    written = [text.encode() for text in led]
+    right = np.array([len(text) > 1 for text in led], bool)
+    for ids, tokens in encoded:
+        right &= spell_texts(ids, tokens, written)
+    kept = np.flatnonzero(right).tolist()
     out = {name: [0] * len(texts) for name in ("n_a", "n_b", "n_groups", "n_links")}
     out |= {"groups": [""] * len(texts), "links": [b""] * len(texts), "times": [b""] * len(texts)}
     if not kept:
@@ -211,7 +229,7 @@ def _aligned(batches: Iterator[pa.RecordBatch], tokenizers: Callable[[], tuple],
             | {"block_links": pa.array([links, *rest], _LONGS),
                "block_docs": pa.array([docs, *rest], _LONGS)})
 
-    for batch in text_blocks(batches, "text"):
+    for batch in text_blocks(batches, "text", MERGED_BYTES):
         found = _align([text or "" for text in batch.column("text").to_pylist()], both, digest)
         held.append(found)
         ids.append(batch.column("doc_id"))
