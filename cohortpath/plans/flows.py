@@ -27,9 +27,12 @@ from cohortpath.plans.milestone_reports import (
 )
 from cohortpath.session import job_store, materialize, stage_scope
 from cohortpath.sources.snapshots import (
-    EDGE_SCHEMA, MONTH_MILESTONE_SCHEMA, read_months, stored_months, write_months,
+    EDGE_SCHEMA, MONTH_EDGE_SCHEMA, MONTH_MILESTONE_SCHEMA, read_months, stored_months, write_months,
+)
+from cohortpath.sources.tables import ALL_TABLES, read_tables
+from cohortpath.sources.versions import (
+    current_path, input_state, next_version, path_exists, touch,
 )
-from cohortpath.sources.tables import read_tables
 
 MONTH_KEY = "cohort_month"
 
@@ -381,8 +384,9 @@ def save_month(edges: DataFrame, period: Period, snapshot_dir: str) -> None:
 
     The month's own folder is replaced, so a month without edges is emptied.
     """
+    folder = current_path(edges.sparkSession, snapshot_dir)
     (edges.select(*EDGE_SCHEMA.names).coalesce(1).write.mode("overwrite")
-     .parquet(f"{snapshot_dir}/{MONTH_KEY}={period.start.date()}"))
+     .parquet(f"{folder}/{MONTH_KEY}={period.start.date()}"))
 
 
 def load_month(spark: SparkSession, snapshot_dir: str, period: Period) -> DataFrame:
@@ -404,42 +408,67 @@ def previous_day_flow_report_job(spark: SparkSession, tables_dir: str,
     return previous_day_flow(read_tables(spark, tables_dir), run_date)
 
 
-# Months computed and committed at a time.
-MONTHS_AT_ONCE = 12
+# Milestones whose months are computed and committed together; a larger month comes alone.
+MILESTONES_AT_ONCE = 100_000_000
 
 
-def store_flow_by_month(spark: SparkSession, tables, out_dir: str, rule: str,
-                        resume: bool = False, months_at_once: int = MONTHS_AT_ONCE) -> DataFrame:
-    """Compute every month's edges and store them partitioned by month.
+def store_flow_by_month(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str,
+                        rule: str, resume: bool = False) -> DataFrame:
+    """Compute every month's edges and store them, partitioned by month, as a new version.
 
-    Months are committed in groups, so a stop loses the work on one group at most.
-    With ``resume``, months already stored are left unchanged and only the
-    missing ones are computed (a restart after a stop); otherwise every month is
-    recomputed and the first group replaces the table.
+    Readers of ``out_dir`` see the version before until this one is complete. After a stop,
+    the next run over the same files goes on with it: it leaves finished months
+    unchanged and computes those that are missing. With ``resume``, the months that
+    the stored table itself lacks are added to it instead.
     """
+    if resume:
+        _add_missing_months(spark, tables, current_path(spark, out_dir), rule)
+        return read_months(spark, out_dir)
+    version = next_version(spark, out_dir)
+    state = input_state(tables[name] for name in ALL_TABLES)
+    begun = f"{version.folder}/_begun-{version.number}-{rule}-{state}"
+    if not path_exists(spark, begun):
+        write_months(spark.createDataFrame([], MONTH_EDGE_SCHEMA), version.folder, keep_others=False)
+        touch(spark, begun)
+    _add_missing_months(spark, tables, version.folder, rule)
+    version.finish(spark)
+    return read_months(spark, out_dir)
+
+
+def _add_missing_months(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str,
+                        rule: str) -> None:
     with stage_scope(spark):
+        done = [r[0] for r in stored_months(spark, folder).collect()]  # one value per month
         milestones = milestones_by_month(tables, rule, collapsed=True)
-        if resume:
-            done = [r[0] for r in stored_months(spark, out_dir).collect()]  # one value per month
+        if done:
             milestones = milestones.where(~F.col(MONTH_KEY).isin(done))
         milestones = materialize(milestones, "milestones")
-        months = sorted(r[0] for r in milestones.select(MONTH_KEY).distinct().collect())
-        for k in range(0, max(1, len(months)), months_at_once):
-            group = milestones.where(F.col(MONTH_KEY).isin(months[k:k + months_at_once]))
-            write_months(flow_by_month(tables, rule, group), out_dir, keep_others=resume or k > 0)
-    return read_months(spark, out_dir)
+        sizes = milestones.groupBy(MONTH_KEY).count().orderBy(MONTH_KEY).collect()
+        for months in _groups([(r[0], r[1]) for r in sizes], MILESTONES_AT_ONCE):
+            group = milestones if len(months) == len(sizes) else milestones.where(
+                F.col(MONTH_KEY).isin(months))
+            write_months(flow_by_month(tables, rule, group), folder)
+
+
+def _groups(sizes: list[tuple[dt.date, int]], limit: int) -> list[list[dt.date]]:
+    """Months in runs whose sizes add up to ``limit`` at most, or that are a single month."""
+    groups, total = [], limit
+    for month, size in sizes:
+        if total + size > limit:
+            groups.append([])
+            total = 0
+        groups[-1].append(month)
+        total += size
+    return groups
 
 
 def flow_by_cohort_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                       resume: bool = False, run_id: str | None = None) -> DataFrame:
+                       resume: bool = False) -> DataFrame:
     """Flow edges of every monthly cohort (last-midnight rule) in one job, stored per month.
 
-    A run with a ``run_id`` keeps its months in a folder of that name; started again
-    under the same id after a stop, it only does the months that are missing.
+    Started again after a stop, it does only the months that are missing.
     """
     out_dir = out_dir or job_store(spark, tables_dir, "flow_by_cohort")
-    if run_id:
-        out_dir, resume = f"{out_dir}-{run_id}", True
     return store_flow_by_month(spark, read_tables(spark, tables_dir), out_dir,
                                "last_midnight", resume)
 

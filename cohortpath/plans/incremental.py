@@ -3,11 +3,11 @@
 Deliveries of raw rows arrive over time, late and earlier-dated rows included.
 Two stored tables follow them:
 
-* **First touches** ``(user_id, label, first_time)``, partitioned by a hash
-  bucket of the user id. A delivery's own first touches are merged with the
-  stored rows of only the buckets it touches, keeping the earlier time, and
-  those buckets are rewritten with dynamic partition overwrite. ``min`` is
-  idempotent, so merging the same delivery twice changes nothing.
+* **First touches** ``(user_id, label, first_time)``. A delivery appends the rows
+  that are new or earlier than what is stored, and nothing else; readers take each
+  row's earliest time. Now and then the table is compacted into a new version. No
+  stored row is ever overwritten, so a stop loses nothing, and merging the same
+  delivery twice changes nothing.
 * **Month edges**, partitioned by ``cohort_month``. After a delivery, only the
   cohort months of users whose first touches changed (or who signed up in the
   delivery) are recomputed; a month is rewritten only when its edges differ
@@ -35,28 +35,20 @@ from cohortpath.plans.flows import MONTH_KEY, flow_by_month
 from cohortpath.session import materialize, stage_scope
 from cohortpath.sources.snapshots import MONTH_EDGE_SCHEMA, write_months
 from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS
+from cohortpath.sources.versions import (
+    current_path, last_version, names_in, next_version, path_exists,
+)
 
-USER_BUCKETS = 64
+# Deliveries appended before the first-touch table is compacted.
+APPENDED_DELIVERIES = 50
 
 FIRST_TOUCH_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType(), True),
     T.StructField("label", T.StringType(), True),
     T.StructField("first_time", T.TimestampNTZType(), True),
-    T.StructField("bucket", T.IntegerType(), True),
 ])
 
 
-def user_bucket(user_id) -> F.Column:
-    """Stable hash bucket of a user id, the partition key of the first-touch table."""
-    return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
@@ -75,42 +67,65 @@ def delivery_first_touches(tables: Mapping[str, DataFrame], with_registration: b
     return first_touches(touches)
 
 
-def read_first_touches(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored first-touch table (empty when nothing is stored yet)."""
-    if not _exists(spark, store_dir):
+def _stored_touches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """All appended rows, in which a user and label may come several times."""
+    if not last_version(spark, store_dir).number:
         return spark.createDataFrame([], FIRST_TOUCH_SCHEMA)
-    return spark.read.schema(FIRST_TOUCH_SCHEMA).parquet(store_dir)
+    stored = spark.read.schema(FIRST_TOUCH_SCHEMA).parquet(current_path(spark, store_dir))
+    return stored.select(*FIRST_TOUCH_SCHEMA.names)
+
+
+def _earliest(touches: DataFrame) -> DataFrame:
+    return touches.groupBy("user_id", "label").agg(F.min("first_time").alias("first_time"))
+
+
+def read_first_touches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored first touches, one row per user and label (none if nothing is stored yet)."""
+    return _earliest(_stored_touches(spark, store_dir))
 
 
 def merge_first_touches(spark: SparkSession, batch_first: DataFrame, store_dir: str,
                         changed_users_dir: str | None = None) -> DataFrame:
     """Merge a batch's first touches into the stored table; return the rows that changed.
 
-    With ``changed_users_dir``, the users of those rows are stored there before the
+    Changed rows are new (user, label) pairs and pairs whose time went down. Only they are
+    written. Of the stored rows, those of the batch's own pairs are compared; a batch small
+    enough is sent to the scan, so that no other stored row is shuffled.
+
+    With ``changed_users_dir``, the users of the changed rows are stored there before the
     table is touched. A folder that an earlier, broken-off run completed is kept:
     after such a run the table may hold the batch already and show no change.
-
-    Changed rows are new (user, label) pairs and pairs whose time went down.
-    The merged buckets are checkpointed before being written back, so the write
-    never reads the folder it replaces.
     """
-    batch = materialize(batch_first.withColumn("bucket", user_bucket(F.col("user_id"))), "batch")
-    stored = read_first_touches(spark, store_dir)
-    changed = (batch.alias("b")
-               .join(stored.alias("s"), ["bucket", "user_id", "label"], "left")
-               .where(F.col("s.first_time").isNull()
-                      | (F.col("b.first_time") < F.col("s.first_time")))
-               .select("bucket", "user_id", "label", F.col("b.first_time").alias("first_time")))
+    keys = ["user_id", "label"]
+    batch = materialize(batch_first.select(*FIRST_TOUCH_SCHEMA.names), "batch")
+    known = _earliest(_stored_touches(spark, store_dir).join(batch.select(*keys), keys, "left_semi"))
+    changed = (batch.join(known.withColumnRenamed("first_time", "known"), keys, "left")
+               .where(F.col("known").isNull() | (F.col("first_time") < F.col("known")))
+               .select(*FIRST_TOUCH_SCHEMA.names))
     changed = materialize(changed, "changed")
-    if changed_users_dir and not _exists(spark, f"{changed_users_dir}/_SUCCESS"):
+    if changed_users_dir and not path_exists(spark, f"{changed_users_dir}/_SUCCESS"):
         changed.select("user_id").distinct().write.mode("overwrite").parquet(changed_users_dir)
-    touched = changed.select("bucket").distinct()
-    merged = materialize(stored.join(touched, "bucket", "left_semi").unionByName(changed)
-                         .groupBy("bucket", "user_id", "label")
-                         .agg(F.min("first_time").alias("first_time")), "merged")
-    (merged.select("user_id", "label", "first_time", "bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(store_dir))
-    return changed.select("user_id", "label", "first_time")
+    _append_touches(spark, changed, store_dir)
+    return changed
+
+
+def _append_touches(spark: SparkSession, changed: DataFrame, store_dir: str) -> None:
+    last = last_version(spark, store_dir)
+    version = last if last.number else next_version(spark, store_dir)
+    parts = [name for name in names_in(spark, version.folder) if name.startswith("part=")]
+    changed.hint("rebalance").write.mode("append").parquet(f"{version.folder}/part={len(parts)}")
+    if not last.number:
+        version.finish(spark)
+    elif len(parts) > APPENDED_DELIVERIES:
+        compact_first_touches(spark, store_dir)
+
+
+def compact_first_touches(spark: SparkSession, store_dir: str) -> None:
+    """Write the stored table anew with one row per user and label, then switch readers to it."""
+    version = next_version(spark, store_dir)
+    table = read_first_touches(spark, store_dir).withColumn("part", F.lit(0))
+    table.write.mode("overwrite").partitionBy("part").parquet(version.folder)
+    version.finish(spark)
 
 
 def upsert_first_touches(spark: SparkSession, delivery_id: str,
@@ -160,7 +175,7 @@ def _store_by_delivery(df: DataFrame, path: str, delivery_id: str) -> None:
 
 
 def _read_by_delivery(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     full = T.StructType([*schema.fields, T.StructField("delivery", T.StringType())])
     return spark.read.schema(full).parquet(path).select(*schema.names)
@@ -206,7 +221,7 @@ def _bids_to_count(spark: SparkSession, delivery_id: str, delivery: Mapping[str,
 
 def read_month_edges(spark: SparkSession, edges_dir: str) -> DataFrame:
     """Stored month edges without the markers of cleared months."""
-    if not _exists(spark, edges_dir):
+    if not path_exists(spark, edges_dir):
         return spark.createDataFrame([], MONTH_EDGE_SCHEMA)
     return (spark.read.schema(MONTH_EDGE_SCHEMA).parquet(edges_dir)
             .where(F.col("source").isNotNull()).select(*MONTH_EDGE_SCHEMA.names))
@@ -262,7 +277,7 @@ def _apply_to_month_edges(spark: SparkSession, new_signups: DataFrame, all_signu
     ]).distinct()
     affected = materialize(affected, "affected")
 
-    stored_first = read_first_touches(spark, touches_dir).drop("bucket")
+    stored_first = read_first_touches(spark, touches_dir)
     members = month_rows.join(affected, MONTH_KEY, "left_semi")
     fresh = materialize(flow_by_month({}, rule, milestones=_month_milestones(members, stored_first)),
                         "fresh")

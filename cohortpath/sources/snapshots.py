@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cohortpath.sources.versions import current_path, path_exists
+
 MONTH_KEY = "cohort_month"
 
 EDGE_SCHEMA = T.StructType([
@@ -51,16 +53,13 @@ def write_months(df: DataFrame, path: str, one_task_per_month: bool = True,
      .partitionBy(MONTH_KEY).parquet(path))
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_months(spark: SparkSession, path: str, schema: T.StructType = MONTH_EDGE_SCHEMA) -> DataFrame:
-    """Read a month-partitioned table with its declared schema; a missing table reads empty."""
-    if not _has_data(spark, path):
+    """Read a month-partitioned table with its declared schema; a missing table reads empty.
+
+    Of a table with versions, this reads the last finished one.
+    """
+    path = current_path(spark, path)
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
@@ -72,7 +71,7 @@ def stored_months(spark: SparkSession, path: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = EDGE_SCHEMA) -> DataFrame:
     """Read a snapshot back with its declared schema; a missing snapshot reads as no rows."""
-    if not _has_data(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

@@ -8,7 +8,7 @@ where it left off.
 * :func:`start_first_touch_stream` keeps every user's first time per label.
   A streaming ``min`` aggregation (state in the checkpoint, update mode) emits
   only the (user, label) pairs whose time went down, and ``foreachBatch``
-  merges them into the bucketed first-touch table. The merge keeps the earlier
+  merges them into the first-touch table. The merge keeps the earlier
   time, so replaying a batch after a failure changes nothing.
 * :func:`start_registration_streams` counts sign-up rows and distinct users per
   registration month: one streaming count, and one count after a streaming
@@ -85,7 +85,7 @@ def start_first_touch_stream(spark: SparkSession, folders: Mapping[str, str], ma
 
 def read_first_touch_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """``(user_id, label, first_time)`` as the stream has stored it."""
-    return read_first_touches(spark, store_dir).drop("bucket")
+    return read_first_touches(spark, store_dir)
 
 
 def start_registration_streams(spark: SparkSession, users_folder: str, out_dir: str,

@@ -11,7 +11,7 @@ SCHEMA = "user_id long, label string, first_time timestamp_ntz"
 
 
 def _rows(spark, store):
-    return sorted(tuple(r) for r in read_first_touches(spark, store).drop("bucket").collect())
+    return sorted(tuple(r) for r in read_first_touches(spark, store).collect())
 
 
 def test_merge_keeps_earlier_times_and_is_idempotent(spark, scratch):

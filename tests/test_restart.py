@@ -18,6 +18,7 @@ from cohortpath.plans.milestone_reports import parameterized_milestone_sql_job
 from cohortpath.sources.tables import (
     ACTIVITY_TABLES, ALL_TABLES, SchemaMismatch, catalog_source, read_tables,
 )
+from cohortpath.sources.versions import Version
 from tests.conftest import data_path, rows_of
 
 CUT = dt.datetime(2024, 9, 1)
@@ -98,26 +99,65 @@ def test_bids_count_once_their_market_gets_its_status_later(spark, scratch):
     incremental.upsert_first_touches(spark, "1", early, scratch)
     late = {"markets": tables["markets"].where(qualifies)}
     assert incremental.upsert_first_touches(spark, "2", late, scratch) > 0
-    got = incremental.read_first_touches(spark, f"{scratch}/first_touches").drop("bucket")
+    got = incremental.read_first_touches(spark, f"{scratch}/first_touches")
     assert rows_of(got) == rows_of(incremental.delivery_first_touches(tables))
 
 
-def test_a_stopped_run_keeps_its_finished_months(spark, scratch, monkeypatch):
-    folder, table = data_path("sf0.001"), f"{scratch}/edges-nightly"
-    write, calls = flows.write_months, []
+def _files(folder) -> dict:
+    return {p: p.stat().st_mtime_ns for p in Path(folder).rglob("*.parquet")}
 
-    def stop_at_second(*args, **options):
+
+def _stop_at(function, call: int):
+    """``function``, but its call number ``call`` raises instead."""
+    calls = []
+
+    def run(*args, **options):
         calls.append(args)
-        if len(calls) == 2:
+        if len(calls) == call:
             raise RuntimeError("stopped")
-        write(*args, **options)
+        return function(*args, **options)
+
+    return run
 
+
+def test_a_stopped_run_leaves_the_table_and_is_completed_by_the_next(spark, scratch, monkeypatch):
+    folder, table = data_path("sf0.001"), f"{scratch}/edges"
+    tables = read_tables(spark, folder)
+    early = {**{name: tables[name] for name in ALL_TABLES},
+             "app_users": tables["app_users"].where("registered_date < '2023-09-01'")}
+    before = rows_of(flows.store_flow_by_month(spark, early, table, "last_midnight"))
+    monkeypatch.setattr(flows, "MILESTONES_AT_ONCE", 400)
     with monkeypatch.context() as patched:
-        patched.setattr(flows, "write_months", stop_at_second)
+        patched.setattr(flows, "write_months", _stop_at(flows.write_months, 4))
         with pytest.raises(RuntimeError):
-            flows.flow_by_cohort_job(spark, folder, f"{scratch}/edges", run_id="nightly")
-    finished = {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}
-    assert finished
-    done = flows.flow_by_cohort_job(spark, folder, f"{scratch}/edges", run_id="nightly")
-    assert rows_of(done) == rows_of(flow_by_month(read_tables(spark, folder)))
-    assert finished.items() <= {p: p.stat().st_mtime_ns for p in Path(table).rglob("*.parquet")}.items()
+            flows.flow_by_cohort_job(spark, folder, table)
+    assert before and rows_of(flows.read_months(spark, table)) == before
+    finished = _files(f"{table}/b")
+    done = flows.flow_by_cohort_job(spark, folder, table)
+    assert rows_of(done) == rows_of(flow_by_month(tables))
+    assert finished and finished.items() <= _files(f"{table}/b").items()
+
+
+def test_a_stopped_merge_loses_no_first_touch(spark, scratch, monkeypatch):
+    schema = "user_id long, label string, first_time timestamp_ntz"
+    t = dt.datetime(2024, 6, 1, 12)
+    first = spark.createDataFrame([(k, "Poker", t) for k in range(500)], schema)
+    incremental.merge_first_touches(spark, first, scratch)
+    stored = _files(scratch)
+    later = spark.createDataFrame([(1, "Poker", t - dt.timedelta(days=1)), (2, "Poker", t), (3, "Ludo", t)],
+                                  schema)
+    monkeypatch.setattr(incremental, "APPENDED_DELIVERIES", 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(Version, "finish", _stop_at(Version.finish, 1))
+        with pytest.raises(RuntimeError):  # while it is compacted
+            incremental.merge_first_touches(spark, later, scratch)
+    want = sorted([(1, "Poker", t - dt.timedelta(days=1)), (3, "Ludo", t),
+                   *((k, "Poker", t) for k in range(500) if k != 1)], key=str)
+    assert sorted(map(tuple, incremental.read_first_touches(spark, scratch).collect()), key=str) == want
+    assert stored.items() <= _files(f"{scratch}/a").items()
+    new = [p for p in _files(f"{scratch}/a") if p not in stored]
+    assert spark.read.parquet(*map(str, new)).count() == 2
+    incremental.compact_first_touches(spark, scratch)
+    assert incremental.current_path(spark, scratch).endswith("/b")
+    assert sorted(map(tuple, incremental.read_first_touches(spark, scratch).collect()), key=str) == want
+    assert incremental.merge_first_touches(spark, later, scratch).count() == 0

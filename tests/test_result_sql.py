@@ -7,6 +7,8 @@ doubles bit for bit.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from cohortpath.plans import (
@@ -47,9 +49,14 @@ def _job_and_sql(name):
     raise LookupError(name)
 
 
+# The scheduled reports whose SQL is that of one day.
+RUN_DATES = dict.fromkeys(["previous_month_flow_report", "previous_day_flow_report"],
+                          {"run_date": dt.date(2024, 7, 15)})
+
+
 def _check(spark, folder, name):
     job, sql = _job_and_sql(name)
-    got = rows_of(job(spark, folder))
+    got = rows_of(job(spark, folder, **RUN_DATES.get(name, {})))
     want = sql_rows(duck(folder), sql)
     assert len(got) == len(want)
     assert got == want
