@@ -72,13 +72,15 @@ def qualifying_bids(bids: DataFrame, markets: DataFrame) -> DataFrame:
         "bid_id", "userid", "marketid", "createdat")
 
 
-def product_touches(tables: Mapping[str, DataFrame], cohort: DataFrame | None = None) -> DataFrame:
+def product_touches(tables: Mapping[str, DataFrame], cohort: DataFrame | None = None,
+                    kept: Sequence[str] = ()) -> DataFrame:
     """All qualifying product touches of the platform's seven activity sources.
 
     For the stats product a bid counts when its market has a qualifying row;
     a left-semi join keeps each bid once however many such rows exist. With
     ``cohort``, user ids few enough to broadcast, only their touches are returned,
-    and only their bids meet the markets.
+    and only their bids meet the markets. ``kept`` names further columns to return,
+    which every source must have.
     """
     def of_cohort(touches: DataFrame) -> DataFrame:
         if cohort is None:
@@ -87,19 +89,20 @@ def product_touches(tables: Mapping[str, DataFrame], cohort: DataFrame | None =
 
     arcade = touch_rows(tables["arcade_txns"], "user_id", "date_added",
                         arcade_label(F.col("arcade_type")),
-                        F.col("arcade_type").isin(list(ARCADE_LABELS)))
+                        F.col("arcade_type").isin(list(ARCADE_LABELS)), kept)
     fantasy = touch_rows(tables["fantasy_txns"], "user_id", "date_added", "DFS",
                          (F.col("admin_status") == FANTASY_ADMIN_STATUS)
-                         & (F.col("league_status") == FANTASY_LEAGUE_STATUS))
+                         & (F.col("league_status") == FANTASY_LEAGUE_STATUS), kept)
     bids = of_cohort(touch_rows(tables["bids"], "userid", "createdat", "Stats_Pro",
-                                kept=["marketid"]))
+                                kept=["marketid", *kept]))
     stats_bids = bids.join(qualifying_markets(tables["markets"]), "marketid", "left_semi") \
-        .select("user_id", "label", "ts")
-    stats = touch_rows(tables["stats_txns"], "user_id", "transaction_date", "Stats_Pro")
-    leagues = touch_rows(tables["league_entries"], "user_id", "date_added", "Predictor_Leagues")
-    stocks = touch_rows(tables["stock_txns"], "user_id", "transaction_date", "Player_Stocks")
+        .select("user_id", "label", "ts", *kept)
+    stats = touch_rows(tables["stats_txns"], "user_id", "transaction_date", "Stats_Pro", kept=kept)
+    leagues = touch_rows(tables["league_entries"], "user_id", "date_added", "Predictor_Leagues",
+                         kept=kept)
+    stocks = touch_rows(tables["stock_txns"], "user_id", "transaction_date", "Player_Stocks", kept=kept)
     deposits = touch_rows(tables["payments"], "user_id", "date_added", "deposit",
-                          F.col("status") == DEPOSIT_STATUS)
+                          F.col("status") == DEPOSIT_STATUS, kept)
     others = union_all([arcade, fantasy, stats, leagues, stocks, deposits])
     return of_cohort(others).unionByName(stats_bids)
 
@@ -224,3 +227,23 @@ def user_cohorts(users: DataFrame) -> DataFrame:
     """``(user_id, reg, cohort_month)``: each user's earliest sign-up time and its month."""
     return (signups(users).groupBy("user_id").agg(F.min("registered_date").alias("reg"))
             .withColumn("cohort_month", cohort_month(F.col("reg"))))
+
+
+def keyed_milestones(signup_rows: DataFrame, first: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Milestones of cohorts of any kind, in the collapsed form that journeys take.
+
+    ``signup_rows`` are ``keys + (user_id, registered_date)``: a user is in each cohort, named
+    by ``keys``, that has a row of it. ``first`` are the first touches of all users.
+    """
+    members = signup_rows.select(*keys, "user_id").distinct()
+    products = members.join(first, "user_id").select(
+        *keys, "user_id", F.col("label").alias("play_type"), F.col("first_time").alias("ftp"),
+        F.lit(1).cast("long").alias("copies"))
+    return products.unionByName(keyed_registrations(signup_rows, keys))
+
+
+def keyed_registrations(signup_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The registration milestones among :func:`keyed_milestones`."""
+    rows = signup_rows.select(*keys, "user_id", F.lit(REGISTRATION).alias("play_type"),
+                              F.col("registered_date").alias("ftp"))
+    return collapse_repeats(rows, [*keys, "user_id", "play_type", "ftp"])

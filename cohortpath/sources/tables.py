@@ -54,6 +54,10 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "payments": _schema(
         ("txn_id", _L), ("user_id", _L), ("status", _I), ("amount", _D), ("gateway", _S),
         ("failure_reason", _S), ("date_added", _TS), ("ingested_at", _TS)),
+    "report_requests": _schema(
+        ("request_id", _L), ("year", _S), ("month", _S), ("run_time", _S), ("ingested_at", _TS)),
+    "user_regions": _schema(
+        ("record_id", _L), ("user_id", _L), ("region", _S), ("since", _TS), ("ingested_at", _TS)),
 }
 
 
