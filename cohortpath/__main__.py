@@ -18,10 +18,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortpath.plans import cohort_analytics, data_quality, flows, milestone_reports, segments
+from cohortpath.plans import (
+    active_users, cohort_analytics, data_quality, deposit_forecast, deposits, flows, milestone_reports,
+    report_drift, report_requests, segments, sessions, weekly_flows,
+)
 from cohortpath.sources.tables import catalog_source
 
-_MODULES = (milestone_reports, flows, cohort_analytics, data_quality, segments)
+_MODULES = (milestone_reports, flows, cohort_analytics, data_quality, segments, active_users, deposits,
+            deposit_forecast, report_drift, report_requests, sessions, weekly_flows)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

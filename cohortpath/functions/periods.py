@@ -150,6 +150,24 @@ def previous_day_bounds(day: Column) -> tuple[Column, Column]:
     return _ntz(F.date_sub(day, 1)), _ntz(day) - F.expr("INTERVAL 1 SECOND")
 
 
+def month_of_text(year: Column, month: Column) -> Column:
+    """First day of the month that text names, as ``date``; null for any other text.
+
+    ``year`` has four digits, with spaces around them ignored; ``month`` is exactly a full English
+    month name in any letter case.
+    """
+    number = F.array_position(F.array(*(F.lit(m.lower()) for m in MONTH_NAMES)), F.lower(month))
+    digits = F.trim(year)
+    return F.when(digits.rlike(r"\A[0-9]{4}\z") & (number > 0),
+                  F.make_date(digits.try_cast("int"), number.cast("int"), F.lit(1)))
+
+
+def time_of_text(text: Column) -> Column:
+    """Text written exactly as YYYY-MM-DD HH:MM:SS, as ``timestamp_ntz``; null for any other."""
+    exact = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(exact, text.try_cast("timestamp_ntz"))
+
+
 def in_period(ts: Column, rule: str) -> Column:
     """Does ``ts`` fall in its own month's period under ``rule``."""
     first = cohort_month(ts)

@@ -28,31 +28,36 @@ def rolling_active_users(tables: Mapping[str, DataFrame]) -> DataFrame:
     product. There is a row for each day whose longest window has a user, up to the last
     active day of all.
     """
-    days = product_touches(tables).select("user_id", "label", F.to_date("ts").alias("day")).distinct()
-    days = days.unionByName(days.withColumn("label", F.lit(ANY_LABEL)).distinct())
+    days = product_touches(tables).select(
+        "user_id", F.explode(F.array("label", F.lit(ANY_LABEL))).alias("label"),
+        F.to_date("ts").alias("day")).distinct()
     next_day = F.lead("day").over(Window.partitionBy("label", "user_id").orderBy("day"))
     names = [f"users_{n}d" for n in WINDOWS]
 
-    def change(day, amounts):
-        return F.struct(day.alias("day"), *(F.lit(x).cast("long").alias(n) for x, n in zip(amounts, names)))
+    def change(day, amounts, arrivals=0):
+        return F.struct(day.alias("day"), F.lit(arrivals).cast("long").alias("arrivals"),
+                        *(F.lit(x).cast("long").alias(n) for x, n in zip(amounts, names)))
 
-    changes = [change(F.col("day"), [1] * len(WINDOWS))]
+    changes = [change(F.col("day"), [1] * len(WINDOWS), 1)]
     for k, n in enumerate(WINDOWS):
         until = F.least(F.date_add("day", n), F.col("next_day"))  # ignores a missing next day
         changes.append(change(until, [-(k == i) for i in range(len(WINDOWS))]))
     per_day = (days.withColumn("next_day", next_day)
                .select("label", F.explode(F.array(*changes)).alias("change"))
-               .groupBy("label", "change.day").agg(*(F.sum(f"change.{n}").alias(n) for n in names)))
-
-    # From here on there is at most a row per label and calendar day.
-    span = days.groupBy("label").agg(F.min("day").alias("first")).join(
-        days.agg(F.max("day").alias("last")))
-    calendar = span.select("label", F.explode(F.sequence("first", "last")).alias("day"))
-    so_far = (Window.partitionBy("label").orderBy("day")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = calendar.join(per_day, ["label", "day"], "left").select(
-        "day", "label", *(F.sum(F.coalesce(n, F.lit(0))).over(so_far).alias(n) for n in names))
-    return counted.where(F.col(names[-1]) > 0)
+               .groupBy("label", "change.day")
+               .agg(*(F.sum(f"change.{n}").alias(n) for n in ["arrivals", *names])))
+
+    # From here on there is at most a row per label and calendar day. Counts hold from one
+    # change to the day before the next.
+    by_label = Window.partitionBy("label").orderBy("day")
+    all_labels = Window.partitionBy(F.lit(0))
+    counted = per_day.select(
+        "label", "day", *(F.sum(n).over(by_label).alias(n) for n in names),
+        F.date_sub(F.lead("day").over(by_label), 1).alias("until"),
+        F.max(F.when(F.col("arrivals") > 0, F.col("day"))).over(all_labels).alias("last"))
+    return (counted.where((F.col(names[-1]) > 0) & (F.col("day") <= F.col("last")))
+            .select(F.explode(F.sequence("day", F.least("until", "last"))).alias("day"),
+                    "label", *names))
 
 
 def rolling_active_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:

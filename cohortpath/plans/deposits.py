@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortpath.functions.periods import cohort_month
-from cohortpath.operators.milestones import DEPOSIT_STATUS, first_touches, product_touches, user_cohorts
+from cohortpath.operators.milestones import (
+    DEPOSIT_STATUS, first_touches, product_touches, touch_rows, user_cohorts,
+)
 from cohortpath.plans.milestone_reports import PRODUCT_TOUCHES_SQL
 from cohortpath.sources.tables import read_tables
 
@@ -24,6 +26,11 @@ def successful_deposits(payments: DataFrame) -> DataFrame:
             .dropDuplicates(["txn_id"]).select("user_id", "amount", "date_added"))
 
 
+def deposit_touches(payments: DataFrame) -> DataFrame:
+    """``(user_id, label, ts)`` of successful deposits, as journeys take them."""
+    return touch_rows(payments, "user_id", "date_added", DEPOSIT, F.col("status") == DEPOSIT_STATUS)
+
+
 # ---- money by cohort -------------------------------------------------------------------
 
 def cohort_deposit_value(users: DataFrame, payments: DataFrame) -> DataFrame:
@@ -45,10 +52,11 @@ def cohort_deposit_value(users: DataFrame, payments: DataFrame) -> DataFrame:
 
     # From here on there is a row per pair of months.
     sizes = cohorts.groupBy(MONTH_KEY).agg(F.count(F.lit(1)).alias("cohort_users"))
-    last = monthly.agg(F.max("month").alias("last"))
-    months = F.months_between("last", MONTH_KEY).cast("int")
-    calendar = sizes.join(last).where(months >= 0).select(
-        MONTH_KEY, "cohort_users", F.explode(F.sequence(F.lit(0), months)).alias("months_since"))
+    last = (payments.where((F.col("status") == DEPOSIT_STATUS) & F.col("user_id").isNotNull())
+            .agg(cohort_month(F.max("date_added"))).scalar())
+    months = F.months_between(last, MONTH_KEY).cast("int")
+    calendar = sizes.withColumn("months", months).where("months >= 0").select(
+        MONTH_KEY, "cohort_users", F.explode(F.sequence(F.lit(0), "months")).alias("months_since"))
     so_far = (Window.partitionBy(MONTH_KEY).orderBy("months_since")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum(F.coalesce("amount", F.lit(0.0))).over(so_far)

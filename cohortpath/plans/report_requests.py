@@ -1,16 +1,21 @@
-"""Report requests as a table: the period each one covers and how many users it holds."""
+"""Report requests as a table: the period each one covers, its users, and the reports themselves."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortpath.functions.periods import (
-    cohort_month, month_end_last_midnight, month_name, month_start, previous_day_bounds,
-    previous_month_bounds,
+    cohort_month, month_end_last_midnight, month_name, month_of_text, month_start, previous_day_bounds,
+    previous_month_bounds, time_of_text,
 )
-from cohortpath.operators.milestones import signups
+from cohortpath.operators.graph import flow_edges
+from cohortpath.operators.journeys import transitions
+from cohortpath.operators.milestones import first_touches, keyed_milestones, product_touches, signups
 from cohortpath.plans.cohort_analytics import sizes_by_rule
+from cohortpath.session import job_store
 from cohortpath.sources.tables import read_tables
 
 
@@ -50,6 +55,58 @@ def request_periods(users: DataFrame) -> DataFrame:
                                   previous_day_bounds(day), by_day)))
 
 
+PERIOD = ("period_start", "period_end")
+
+
+def resolve_requests(requests: DataFrame) -> DataFrame:
+    """Requests as typed, each once, with ``period_start``, ``period_end`` and ``reason``.
+
+    A request with a ``run_time`` asks for the report of the month before it, which ends in
+    that month's last second; any other for that of its ``year`` and ``month``, which ends at
+    00:00:00 of the last day. Text that names no such time leaves the period null and gives the reason.
+    """
+    run_time, year, month = F.col("run_time"), F.col("year"), F.col("month")
+    scheduled = run_time.isNotNull()
+    before, asked = previous_month_bounds(time_of_text(run_time)), month_of_text(year, month)
+    own = month_start(asked), month_end_last_midnight(asked)
+    start, end = (F.when(scheduled, b).otherwise(o) for b, o in zip(before, own))
+    good_year = month_of_text(year, F.lit("January")).isNotNull()
+    reason = (F.when(start.isNotNull(), F.lit(None))
+              .when(scheduled, "run time is not a time written as YYYY-MM-DD HH:MM:SS")
+              .when(~good_year | year.isNull(), "year is not four digits")
+              .otherwise("month is not a full English month name"))
+    return requests.dropDuplicates(["request_id"]).select(
+        "*", start.alias(PERIOD[0]), end.alias(PERIOD[1]), reason.alias("reason"))
+
+
+def requested_flows(tables: Mapping[str, DataFrame], requests: DataFrame) -> DataFrame:
+    """Flow edges of every period that resolved ``requests`` ask for, with how many ask for it.
+
+    Returns (period_start, period_end, requests, source, target, uniques, avg_time). All periods are
+    computed together. Each lies within a month, so sign-ups meet periods by their month.
+    """
+    periods = (requests.where("period_start is not null")
+               .groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("requests")))
+    rows = (signups(tables["app_users"])
+            .withColumn("period_start", month_start(F.col("registered_date")))
+            .join(periods.select(*PERIOD), "period_start")
+            .where("registered_date <= period_end").select(*PERIOD, "user_id", "registered_date"))
+    milestones = keyed_milestones(rows, first_touches(product_touches(tables)), PERIOD)
+    edges = flow_edges(transitions(milestones, PERIOD), PERIOD)
+    return edges.join(periods, [*PERIOD]).select(
+        *PERIOD, "requests", "source", "target", "uniques", "avg_time")
+
+
+def requested_flow_reports_job(spark: SparkSession, tables_dir: str,
+                               rejected_dir: str | None = None) -> DataFrame:
+    """Flow edges of every period asked for; requests that can't be read are stored with the reason."""
+    tables = read_tables(spark, tables_dir)
+    requests = resolve_requests(tables["report_requests"])
+    (requests.where("reason is not null").drop(*PERIOD).write.mode("overwrite")
+     .parquet(rejected_dir or job_store(spark, tables_dir, "rejected_requests")))
+    return requested_flows(tables, requests)
+
+
 def report_request_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Period and cohort size of every report that the sign-up dates allow."""
     return request_periods(read_tables(spark, tables_dir)["app_users"])

@@ -12,12 +12,13 @@ import datetime as dt
 import pytest
 
 from cohortpath.plans import (
-    cohort_analytics, data_quality, flows, milestone_reports, report_requests, segments, sessions,
+    active_users, cohort_analytics, data_quality, deposits, flows, milestone_reports, report_requests,
+    segments, sessions, weekly_flows,
 )
 from tests.conftest import data_path, duck, rows_of, sql_rows
 
 MODULES = (milestone_reports, flows, cohort_analytics, data_quality, segments, report_requests,
-           sessions)
+           sessions, active_users, deposits, weekly_flows)
 
 NAMES = [
     "registration_cohort", "registration_milestones", "first_arcade_play", "first_fantasy_play",
@@ -35,9 +36,13 @@ NAMES = [
     "orphan_activity", "bids_missing_market", "repeated_registrations",
     "source_quality_profile", "activity_validation",
     "flow_by_signup_platform", "cohort_drop_off", "monthly_active_retention",
-    "report_request_periods", "user_sessions",
+    "report_request_periods", "user_sessions", "rolling_active_users", "flow_by_cohort_week",
+    "cohort_deposit_value", "deposit_amount_by_first_product",
 ]
 
+# Sums of amounts, which depend on the order of the rows in their last digits.
+SUMS = {"cohort_deposit_value", "deposit_amount_by_first_product"}
+
 SMALL_SCALE = ["flow_edges", "flow_by_cohort", "cohort_milestones", "milestone_lag_quartiles",
                "activity_validation", "journey_path_counts"]
 
@@ -59,6 +64,9 @@ def _check(spark, folder, name):
     got = rows_of(job(spark, folder, **RUN_DATES.get(name, {})))
     want = sql_rows(duck(folder), sql)
     assert len(got) == len(want)
+    if name in SUMS:
+        got, want = ([[round(v, 6) if isinstance(v, float) else v for v in r] for r in rows]
+                     for rows in (got, want))
     assert got == want
 
 
