@@ -19,8 +19,9 @@ don't spell it byte for byte, has no tokens.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortpath.llm.arrow_text import text_blocks
-from cohortpath.llm.tokenizer_json import id_type, tokenizer_memo
-from cohortpath.llm.word_memo import WordMemo
+from cohortpath.llm.tokenizer_json import word_encoder
+from cohortpath.llm.word_tokens import Vocabulary, WordTokens, starts_of
 from cohortpath.session import materialize
 
 PIECE_TOKENS = 256  # of a text merged as one
@@ -51,28 +52,31 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
-@cache
-def _byte_level(content: str) -> tuple[WordMemo, type, list[bytes]]:
-    """Encoder, id type and token bytes of a byte-level tokenizer in the tokenizers format."""
+def _byte_level(content: str) -> Vocabulary:
+    """A byte-level tokenizer in the tokenizers format."""
     from tokenizers import Tokenizer
 
-    memo, dtype = tokenizer_memo(content)
+    words, dtype = word_encoder(content)
     letters = byte_letters()
     vocabulary = Tokenizer.from_str(content).get_vocab()
     tokens = [b""] * (max(vocabulary.values()) + 1)
     for token, i in vocabulary.items():
         if all(c in letters for c in token):
             tokens[i] = bytes(letters[c] for c in token)
-    return memo, dtype, tokens
 
+    def encode(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        packed = words(texts)
+        ids = np.frombuffer(b"".join(packed), dtype)
+        return ids, np.array([len(own) for own in packed], np.int64) // ids.itemsize
 
-@cache
-def _pieces(model: bytes) -> tuple[WordMemo, type, list[bytes]]:
-    """Encoder, id type and token bytes of a sentencepiece model that puts a space first."""
+    return Vocabulary(encode, tokens)
+
+
+def _pieces(model: bytes) -> Vocabulary:
+    """A sentencepiece model that puts a space first."""
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=model)
-    dtype = id_type(processor.get_piece_size())
     tokens = []
     for i in range(processor.get_piece_size()):
         piece = processor.id_to_piece(i)
@@ -83,11 +87,18 @@ def _pieces(model: bytes) -> tuple[WordMemo, type, list[bytes]]:
         else:
             tokens.append(piece.replace("▁", " ").encode())
 
-    def encode(words: list[str]) -> list[bytes]:
-        found = processor.encode([w[1:] for w in words], num_threads=1)
-        return [np.array(ids, dtype).tobytes() for ids in found]
+    def encode(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = processor.encode([text[1:] for text in texts], num_threads=1)
+        counts = np.array([len(ids) for ids in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int32, counts.sum()), counts
+
+    return Vocabulary(encode, tokens)
+
 
-    return WordMemo(encode), dtype, tokens
+@cache
+def _tokenizers(tokenizer: str, model: bytes) -> WordTokens:
+    """Both tokenizers, shared by all tasks of a Python worker."""
+    return WordTokens([_byte_level(tokenizer), _pieces(model)])
 
 
 # ---- lockstep merging ----------------------------------------------------------------------
@@ -151,48 +162,21 @@ def written_groups(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.
     return letters[filled], ends[cuts_a + cuts_b + 1]
 
 
-def _offsets(sizes: list[int]) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int64)
-
-
-def spell_texts(ids: list[np.ndarray], tokens: list[bytes], texts: list[bytes]) -> np.ndarray:
-    """Whether each text's tokens are its bytes, end to end. No text may be empty."""
-    sizes = np.array([len(token) for token in tokens])
-    right = np.array([int(sizes[own].sum()) == len(text) for own, text in zip(ids, texts)], bool)
-    if right.any():
-        every = np.concatenate([own for own, same in zip(ids, right) if same])
-        wanted = [text for text, same in zip(texts, right) if same]
-        starts, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes[every])
-        at = np.repeat(starts[every] - ends + sizes[every], sizes[every]) + np.arange(ends[-1])
-        same = (np.frombuffer(b"".join(tokens), np.uint8)[at]
-                == np.frombuffer(b"".join(wanted), np.uint8))
-        right[right] = np.logical_and.reduceat(same, _offsets([len(text) for text in wanted])[:-1])
-    return right
-
-
-def _align(texts: list[str], tokenizers: tuple, digest: bool) -> dict[str, list]:
+def _align(texts: list[str], tokenizers: WordTokens, digest: bool) -> dict[str, list]:
     """Counts, groups and links of each text, a column each."""
-    led = [" " + text for text in texts]
-    encoded = []
-    for memo, dtype, tokens in tokenizers:
-        ids = [np.frombuffer(packed, dtype) for packed in memo.encode(led)]
-        encoded.append((ids, tokens))
-    written = [text.encode() for text in led]
-    right = np.array([len(text) > 1 for text in led], bool)
-    for ids, tokens in encoded:
-        right &= spell_texts(ids, tokens, written)
+    spelt, ((a, n_a), (b, n_b)) = tokenizers.encode(texts)
+    right = spelt & np.array([text != "" for text in texts], bool)
     kept = np.flatnonzero(right).tolist()
     out = {name: [0] * len(texts) for name in ("n_a", "n_b", "n_groups", "n_links")}
     out |= {"groups": [""] * len(texts), "links": [b""] * len(texts), "times": [b""] * len(texts)}
     if not kept:
         return out
-    (a, at_a, ends_a), (b, at_b, ends_b) = (
-        (np.concatenate([ids[k] for k in kept]), _offsets([len(ids[k]) for k in kept]),
-         np.cumsum(np.array([len(t) for t in tokens])[np.concatenate([ids[k] for k in kept])]))
-        for ids, tokens in encoded)
-    links_a, links_b, cuts_a, cuts_b = merge(ends_a, ends_b, at_a[:-1])
+    a, b = a[np.repeat(right[spelt], n_a)], b[np.repeat(right[spelt], n_b)]
+    at_a, at_b = starts_of(n_a[right[spelt]]), starts_of(n_b[right[spelt]])
+    first, second = (v.sizes for v in tokenizers.vocabularies)
+    links_a, links_b, cuts_a, cuts_b = merge(np.cumsum(first[a]), np.cumsum(second[b]), at_a[:-1])
 
-    sizes = tuple(len(tokens) for _, tokens in encoded)
+    sizes = len(first), len(second)
     text_of = np.repeat(np.arange(len(kept)), np.diff(at_a))
     pair = a[links_a].astype(np.int64) * sizes[1] + b[links_b]
     spread = sizes[0] * sizes[1]
@@ -213,7 +197,7 @@ def _align(texts: list[str], tokenizers: tuple, digest: bool) -> dict[str, list]
     return out
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], tokenizers: Callable[[], tuple],
+def _aligned(batches: Iterator[pa.RecordBatch], tokenizers: Callable[[], WordTokens],
              digest: bool) -> Iterator[pa.RecordBatch]:
     """A row for each document, in blocks; a block's first row lists its distinct links."""
     both, held, ids, size = tokenizers(), [], [], 0
@@ -268,17 +252,14 @@ def align_tokenizers(docs: DataFrame, tokenizer: str, model: bytes, digest: bool
     docs = docs.select("doc_id", "text")
     id_type_ = docs.schema["doc_id"].dataType.simpleString()
 
-    def tokenizers() -> tuple:
-        return _byte_level(tokenizer), _pieces(model)
-
     aligned = materialize(docs.mapInArrow(
-        partial(_aligned, tokenizers=tokenizers, digest=digest),
+        partial(_aligned, tokenizers=partial(_tokenizers, tokenizer, model), digest=digest),
         f"block long, doc_id {id_type_}, {_COUNTS}, links binary, times binary, "
         "block_links array<long>, block_docs array<long>"), "aligned")
     asked = (aligned.where("block_links is not null")
              .select("block", F.explode(F.arrays_zip("block_links", "block_docs")).alias("link"))
              .select("block", F.col("link.block_links").alias("link"), F.col("link.block_docs").alias("docs")))
-    by_a = Window.partitionBy(F.floor(F.col("link") / len(_pieces(model)[2])))  # a row per B id at most
+    by_a = Window.partitionBy(F.floor(F.col("link") / len(_pieces(model).sizes)))  # a row per B id at most
     weights = asked.groupBy("link").agg(F.sum("docs").alias("docs"))
     weights = weights.withColumn("best", F.col("docs") == F.max("docs").over(by_a))
     answers = asked.select(F.col("block").alias("asker"), "link").join(weights, "link")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -18,7 +18,13 @@ def id_type(vocabulary_size: int) -> type:
 
 
 def tokenizer_memo(content: str) -> tuple[WordMemo, type]:
-    """A memo that encodes by the tokenizer in ``content``, and the type of its packed ids.
+    """A memo that encodes by the tokenizer in ``content``, and the type of its packed ids."""
+    words, dtype = word_encoder(content)
+    return WordMemo(words), dtype
+
+
+def word_encoder(content: str) -> tuple[Callable[[Sequence[str]], list[bytes]], type]:
+    """A function that packs the ids of each word by the tokenizer in ``content``, and their type.
 
     No special tokens are added, and their strings in a text are ordinary text.
     """
@@ -49,4 +55,4 @@ def tokenizer_memo(content: str) -> tuple[WordMemo, type]:
             out |= zip(run, (packed[a * size:b * size] for a, b in zip(at, at[1:])))
         return [out[t] for t in texts]
 
-    return WordMemo(words), dtype
+    return words, dtype
