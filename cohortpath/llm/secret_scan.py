@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortpath.llm.arrow_text import text_blocks, text_bytes
+from cohortpath.llm.text_spans import spans_replaced
 from cohortpath.llm.trigram_queries import Query, trigram_query
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -41,14 +42,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-# Published token formats of common services.
+# Published token formats of common services. Those that begin with a run of any length may begin
+# only where the run does, so that each run is read once.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN (?:RSA |EC |DSA |OPENSSH )?PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("maps", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("login_url", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@[^\s/]+"),
+    Rule("login_url", r"(?<![a-z0-9+.-])[a-z0-9+.-]+://[^\s/:@]+:[^\s/:@]+@[^\s/]+"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -142,17 +144,4 @@ def secret_report(scanned: DataFrame) -> DataFrame:
 
 def mask_secrets(scanned: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Put ``mask`` in place of every secret in ``text``; overlapping ones count as one."""
-    state = "struct<text:string,upto:int>"
-    step = F.aggregate(
-        "secrets", F.struct(F.lit("").alias("text"), F.lit(0).alias("upto")).cast(state),
-        lambda done, s: F.struct(
-            F.when(s["end"] <= done["upto"], done["text"])
-            .when(s["start"] < done["upto"], done["text"])
-            .otherwise(F.concat(done["text"], F.substring(
-                F.col("text"), done["upto"] + 1, s["start"] - done["upto"]), F.lit(mask)))
-            .alias("text"),
-            F.greatest(done["upto"], s["end"]).alias("upto")).cast(state),
-        lambda done: F.concat(done["text"], F.substring(
-            F.col("text"), done["upto"] + 1, F.length("text"))))
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, step)
-                              .otherwise(F.col("text"))).drop("secrets")
+    return scanned.withColumn("text", spans_replaced(F.col("text"), F.col("secrets"), mask)).drop("secrets")
