@@ -1,7 +1,8 @@
 """Turn a table of documents into packed training sequences, stage by stage.
 
 ``run(spark, tables_dir)`` writes each stage's result as Parquet under the shared
-checkpoint folder and reads it again, so a lost executor costs one stage at most.
+checkpoint folder and reads it again, so a lost executor costs one stage at most. What a
+stage writes on the way is removed when it is done.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortpath.llm import language_id, near_duplicates, packing, repeated_passages, secret_scan
 from cohortpath.llm.folds import held_out
 from cohortpath.llm.jobs import END_OF_PIECE, tokenizer_file
-from cohortpath.session import materialize
+from cohortpath.session import materialize, materialize_result
 
 SIMILAR_PERCENT = 80  # shared shingles from which a document counts as a near-duplicate
 
@@ -30,6 +31,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame,
 
     Rows are told apart by a key of their own, as a doc_id may be missing or repeated.
     """
+    return materialize_result(spark, lambda: _one_of_each_group(docs), "kept-rows")
+
+
+def _one_of_each_group(docs: DataFrame) -> DataFrame:
     rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     groups = near_duplicates.near_duplicates(
         rows.select(F.col("_row").alias("doc_id"), "text"), SIMILAR_PERCENT)
@@ -43,8 +48,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame,
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take passages that an earlier document holds out of the later ones."""
-    cut = repeated_passages.cut_passages(docs, repeated_passages.repeated_passages(docs))
-    return _with_length(cut)
+    passages = materialize_result(spark, lambda: repeated_passages.repeated_passages(docs), "passages")
+    return _with_length(repeated_passages.cut_passages(docs, passages))
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -75,5 +80,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the table ``documents`` of ``tables_dir``."""
     docs = spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs = materialize_result(
+            spark, lambda: stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
