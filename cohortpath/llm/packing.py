@@ -22,6 +22,7 @@ from cohortpath.llm.tokenizer_json import tokenizer_memo
 
 WINDOW_TOKENS = 2048
 SHARD_BYTES = 8 << 20  # text bytes in a shard
+ENCODED_BYTES = 1 << 20  # text bytes split into words at once
 QUERY_TERMS = 24  # the seed's terms by weight that are looked up
 _K1, _B = 1.2, 0.75  # customary BM25 parameters
 _PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, "
@@ -101,8 +102,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int,
         memo, dtype = tokenizer_memo(content.value)
         end, first = dtype(end_id).tobytes(), TaskContext.get().partitionId() << 33
         for batch in text_blocks(batches, "text", SHARD_BYTES):
-            packed = [p + end for p in
-                      memo.encode([t or "" for t in batch.column("text").to_pylist()])]
+            packed = [p + end for part in text_blocks([batch], "text", ENCODED_BYTES)
+                      for p in memo.encode([t or "" for t in part.column("text").to_pylist()])]
             lengths = np.array([len(p) for p in packed]) // np.dtype(dtype).itemsize
             ids = np.frombuffer(b"".join(packed), dtype=dtype).astype("<u4")
             del packed
