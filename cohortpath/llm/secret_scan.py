@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortpath.llm.arrow_text import text_blocks, text_bytes
-from cohortpath.llm.text_spans import spans_replaced
+from cohortpath.llm.text_spans import replace_spans, spans_replaced
 from cohortpath.llm.trigram_queries import Query, trigram_query
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -89,12 +89,17 @@ def code_of(trigram: bytes) -> int:
     return int.from_bytes(trigram, "big")
 
 
-def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+MASK = "[secret]"
+
+
+def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES,
+                 mask: str | None = None) -> DataFrame:
     """Add ``secrets``: kind, start and end (characters, end exclusive) of every match.
 
     Matches of one kind don't overlap; they are ordered by start, then as the rules
     are listed. All columns are kept, but for an earlier ``secrets``. A null or
-    empty text has none.
+    empty text has none. With ``mask``, that stands in ``text`` in place of every secret; this
+    takes one Python worker a task, and :func:`mask_secrets` on the result a second one.
     """
     kept = documents.drop("secrets")
     queries = [trigram_query(rule.pattern) for rule in rules]
@@ -117,6 +122,11 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
                      for own in spans]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                        ("end", pa.int32())]))
+            if mask is not None:
+                masked = [replace_spans(text, [s["start"] for s in own], [s["end"] for s in own], mask)
+                          if own else text for text, own in zip(texts, found)]
+                batch = batch.set_column(batch.schema.get_field_index("text"), "text",
+                                         pa.array(masked, column.type))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)],
                                              [*batch.schema.names, "secrets"])
 
@@ -142,6 +152,6 @@ def secret_report(scanned: DataFrame) -> DataFrame:
                           span_text(F.col("secrets")).alias("spans"))
 
 
-def mask_secrets(scanned: DataFrame, mask: str = "[secret]") -> DataFrame:
+def mask_secrets(scanned: DataFrame, mask: str = MASK) -> DataFrame:
     """Put ``mask`` in place of every secret in ``text``; overlapping ones count as one."""
     return scanned.withColumn("text", spans_replaced(F.col("text"), F.col("secrets"), mask)).drop("secrets")
