@@ -54,7 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put a mask in place of every secret."""
-    return _with_length(secret_scan.mask_secrets(secret_scan.find_secrets(docs)))
+    return _with_length(secret_scan.find_secrets(docs, mask=secret_scan.MASK).drop("secrets"))
 
 
 def pack_into_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
