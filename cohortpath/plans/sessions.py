@@ -11,6 +11,7 @@ from cohortpath.operators.milestones import union_all
 from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS, read_tables
 
 PAUSE_MINUTES = 30
+ROWS_PER_TASK = 250_000
 
 
 def activity_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -28,8 +29,11 @@ def user_sessions(tables: Mapping[str, DataFrame], pause_minutes: int = PAUSE_MI
     A pause of more than ``pause_minutes`` ends a session; repeated rows of one
     activity count once. Each user's days are split by themselves first, so a very
     busy account is spread over many tasks; what a day leaves is a few dozen
-    stretches at most, which are then joined across midnight.
+    stretches at most, which are then joined across midnight. The rows are counted
+    beforehand, so that a task sorts about ``ROWS_PER_TASK`` of them however many there are.
     """
+    counted = union_all(tables[a.name].select(F.lit(1)) for a in ACTIVITY_TABLES).count()
+    tasks = max(-(-counted // ROWS_PER_TASK), 1)
     pause = F.expr(f"INTERVAL {int(pause_minutes)} MINUTES")
     day = Window.partitionBy("user_id", "day").orderBy("ts", "source", "id")
     user = Window.partitionBy("user_id").orderBy("start")
@@ -37,7 +41,8 @@ def user_sessions(tables: Mapping[str, DataFrame], pause_minutes: int = PAUSE_MI
     def begins(at, before):
         return F.coalesce(at > before + pause, F.lit(True)).cast("long")
 
-    rows = activity_rows(tables).withColumn("day", F.to_date("ts")).select(
+    placed = activity_rows(tables).withColumn("day", F.to_date("ts")).repartition(tasks, "user_id", "day")
+    rows = placed.select(
         "*", begins(F.col("ts"), F.lag("ts").over(day)).alias("begins"),
         F.coalesce((F.lag("source").over(day) == F.col("source"))
                    & (F.lag("id").over(day) == F.col("id")), F.lit(False)).alias("copy"))
@@ -45,7 +50,8 @@ def user_sessions(tables: Mapping[str, DataFrame], pause_minutes: int = PAUSE_MI
                  .agg(F.min("ts").alias("start"), F.max("ts").alias("end"),
                       F.count_if(~F.col("copy")).alias("actions"),
                       F.bit_or(F.expr("shiftleft(1, source)")).alias("sources")))
-    joined = stretches.withColumn("begins", begins(F.col("start"), F.lag("end").over(user)))
+    joined = stretches.repartition(tasks, "user_id").withColumn(
+        "begins", begins(F.col("start"), F.lag("end").over(user)))
     return (joined.withColumn("session", F.sum("begins").over(user)).groupBy("user_id", "session")
             .agg(F.min("start").alias("session_start"), F.max("end").alias("session_end"),
                  F.sum("actions").alias("actions"),
