@@ -10,17 +10,17 @@ distributed selection instead:
    occupied buckets are bounded by 256 per doubling of its value range, not by
    its size: hours from a microsecond to ten years span about 37 doublings, so
    at most about 9,500 buckets per sign.
-2. Counting per (group, bucket) is a partially aggregated ``groupBy`` that
-   also keeps each bucket's smallest and largest value; a window over each
-   group's few buckets gives cumulative counts, which tell which bucket holds
-   each wanted rank and the rank's offset inside it. A bucket whose smallest
-   and largest values are equal answers its ranks at once.
-3. Only the rows of the remaining target buckets are read again (an
-   equi-join with the small target list), collapsed to distinct (value, count) pairs, and a running sum
-   over each bucket's distinct values picks the value at each offset. That
-   window sorts with spill, not in memory.
-
-Both passes come from the same input plan, so Spark reuses its shuffles.
+2. Counting per (group, bucket) is a partially aggregated ``groupBy``; a window
+   over each group's few buckets gives cumulative counts, which tell which bucket
+   holds each wanted rank and the rank's offset inside it.
+3. Only the rows of these target buckets are read again (an equi-join with the
+   small target list), collapsed to distinct (value, count) pairs before they are
+   shuffled, and a running sum over each bucket's distinct values picks the value
+   at each offset. That window sorts with spill, not in memory.
+
+Both passes come from the same input plan, so Spark reuses its shuffles. The target
+list is used in one place only: a second use would count the buckets again, as Spark
+adds different null filters to each.
 Interpolation follows the usual definition: position ``q * (n - 1)`` counting
 from 0 in ascending order, linear between the two neighbouring order
 statistics; at a half position the result is the mean of the two values,
@@ -62,9 +62,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     """``keys + (n, <name> for each prob, <name> for each sum)``: exact quantiles per group.
 
     Nulls are ignored; ``n`` counts the non-null values. Groups with no
-    non-null value give no row. Group keys are compared with ``=``, so they
-    should not be null. ``sums`` are additive per-row columns (over rows with a
-    value) that ride along in the first pass and come back summed per group.
+    non-null value give no row. Rows with a null key form a group like any other.
+    ``sums`` are additive per-row columns (over rows with a value) that ride along
+    in the first pass and come back summed per group.
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -78,14 +78,13 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
     # Pass 1: bucket histogram and cumulative counts per group.
     hist = vals.groupBy(*keys, "_b").agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo_v"), F.max("_v").alias("_hi_v"),
-        *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums])
+        F.count(F.lit(1)).alias("_c"), *[F.sum(f"_s_{name}").alias(f"_s_{name}") for name in sums])
     w_group = Window.partitionBy(*keys)
     w_run = (Window.partitionBy(*keys).orderBy("_b")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     end = F.sum("_c").over(w_run)
     hist = hist.select(*keys, "_b", (end - F.col("_c")).alias("_start"), end.alias("_end"),
-                       "_lo_v", "_hi_v", F.sum("_c").over(w_group).alias("_n"),
+                       F.sum("_c").over(w_group).alias("_n"),
                        *[F.sum(f"_s_{name}").over(w_group).alias(f"_s_{name}") for name in sums])
 
     wanted = []
@@ -95,27 +94,20 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     carried = [f"_s_{name}" for name in sums]
     # One row per (group, target bucket) with the ranks wanted inside it and
     # their offsets: at most two rows per group and probability.
-    targets = (hist.select(*keys, "_b", "_n", "_start", "_end", "_lo_v", "_hi_v", *carried,
+    targets = (hist.select(*keys, "_b", "_n", "_start", "_end", *carried,
                            F.explode(F.array_distinct(F.array(*wanted))).alias("_r"))
                .where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
                .groupBy(*keys, "_b")
-               .agg(F.first("_n").alias("_n"), F.first("_lo_v").alias("_lo_v"),
-                    F.first("_hi_v").alias("_hi_v"), *[F.first(c).alias(c) for c in carried],
+               .agg(F.first("_n").alias("_n"), *[F.first(c).alias(c) for c in carried],
                     F.collect_list(F.struct(F.col("_r").alias("r"),
                                             (F.col("_r") - F.col("_start")).alias("off")))
                     .alias("_want")))
 
-    # A bucket holding one distinct value answers every rank inside it.
-    single = (targets.where(F.col("_lo_v") == F.col("_hi_v"))
-              .select(*keys, "_n", *carried, F.explode("_want").alias("_w"), "_lo_v")
-              .select(*keys, "_n", *carried, F.col("_w.r").alias("_r"),
-                      F.col("_lo_v").alias("_v")))
-    wide = targets.where(F.col("_lo_v") != F.col("_hi_v")).drop("_lo_v", "_hi_v")
-
-    # Pass 2: only the rows of wide target buckets, collapsed to distinct values
-    # with counts, then ranked inside their bucket by a running sum. When no
-    # target bucket is wide, adaptive execution sees an empty side and skips it.
-    cand = vals.select(*keys, "_b", "_v").join(wide, [*keys, "_b"], "inner")
+    # Pass 2: only the rows of target buckets, collapsed to distinct values with
+    # counts, then ranked inside their bucket by a running sum.
+    same_group = [F.col(f"v.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
+    cand = (vals.alias("v").join(targets.alias("t"), [F.col("v._b") == F.col("t._b"), *same_group])
+            .select(*[f"v.{k}" for k in keys], "v._b", "v._v", "t._n", *[f"t.{c}" for c in carried], "t._want"))
     # ``_n``, the sums and ``_want`` depend on (group, bucket) alone; as grouping
     # keys they ride along in a plain hash aggregate.
     counts = cand.groupBy(*keys, "_b", "_v", "_n", *carried, "_want").agg(
@@ -128,8 +120,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     picked = (ranked.select(*keys, "_v", "_n", *carried, "_vstart", "_vend",
                             F.explode("_want").alias("_w"))
               .where((F.col("_w.off") >= F.col("_vstart")) & (F.col("_w.off") < F.col("_vend")))
-              .select(*keys, "_n", *carried, F.col("_w.r").alias("_r"), "_v")
-              .unionByName(single))
+              .select(*keys, "_n", *carried, F.col("_w.r").alias("_r"), "_v"))
 
     # One small map rank -> value per group (at most two entries per probability).
     per_group = picked.groupBy(*keys).agg(

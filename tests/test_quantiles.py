@@ -61,3 +61,15 @@ def test_sums_ride_along(spark):
     from pyspark.sql import functions as F
     r = exact_quantiles(df, ["g"], "v", {"m": 0.5}, sums={"s": F.col("f")}).first()
     assert (r.n, r.m, r.s) == (3, 2.0, 2)
+
+
+def test_the_input_is_computed_once_per_pass(spark):
+    df = spark.range(100).selectExpr("id % 3 as g", "cast(id as double) as v")
+    plan = exact_quantiles(df, ["g"], "v", {"m": 0.5})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (0, 100") == 2
+
+
+def test_rows_without_a_key_are_a_group(spark):
+    rows = [(None, 1.0), (None, 1.0), (None, 5.0), ("a", 1.0), ("a", 1.001), (None, None)]
+    got = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", {"m": 0.5}).collect()
+    assert {r.g: (r.n, r.m) for r in got} == {None: (3, 1.0), "a": (2, (1.0 + 1.001) / 2)}
