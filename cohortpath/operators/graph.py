requested_flow_reports: work out milestones once, keep steps off the shuffle

Symptom: The reports asked for shuffled the sign-ups, milestones and steps several times over on the way to their medians.
Evidence: The request periods were worked out anew at each use, so Spark did not see that both passes of the medians start from the same milestones. All steps were shuffled again to meet a list of at most two buckets per edge. A null-safe comparison of the group keys added shuffles and kept filters off one side.
Fix: The periods are written once. exact_quantiles compares group keys with = again, so a group with a null key gives no row, and can broadcast the bucket list when the groups stay few at any data size, as periods and labels do.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1316 -> 965 s, shuffle 4.49 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.66 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 604 -> 570 MB; at 6 GB of input CPU 5631 -> 3238 s, shuffle 25.33 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.94 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1437 -> 822 s, shuffle 4.21 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.65 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -17,7 +17,7 @@ from cohortpath.operators.milestones import union_all
 from cohortpath.operators.quantiles import exact_median, exact_quantiles
 from cohortpath.session import materialize
 
-def flow_edges(steps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def flow_edges(steps: DataFrame, keys: Sequence[str] = (), few_keys: bool = False) -> DataFrame:
     """``keys + (source, target, uniques, avg_time)`` from journey steps.
 
     Distinct users are counted as the sum of ``first_on_edge`` (set by
@@ -25,12 +25,14 @@ def flow_edges(steps: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     window) when the steps carry it, otherwise with ``count_distinct``, which
     Spark plans as a shuffle on (edge, user) and then a count. The median is
     the distributed exact selection of :mod:`cohortpath.operators.quantiles`,
-    and the user count rides along in its first pass.
+    and the user count rides along in its first pass. ``few_keys`` says that ``keys``
+    take few values however much data there is, as months do; so then do the edges.
     """
     by_edge = [*keys, "source", "target"]
     if "first_on_edge" in steps.columns:
         med = exact_quantiles(steps, by_edge, "diff", {"avg_time": 0.5},
-                              sums={"uniques": F.col("first_on_edge").cast("long")})
+                              sums={"uniques": F.col("first_on_edge").cast("long")},
+                              few_groups=few_keys)
         return med.select(*by_edge, F.col("uniques").cast("long").alias("uniques"), "avg_time")
     users = steps.groupBy(*by_edge).agg(F.count_distinct("user_id").alias("uniques"))
     median = exact_median(steps, by_edge, "diff", "avg_time")

@@ -58,13 +58,16 @@ def _positions(q: float) -> tuple[Column, Column, Column]:
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Mapping[str, float],
-                    sums: Mapping[str, Column] | None = None) -> DataFrame:
+                    sums: Mapping[str, Column] | None = None,
+                    few_groups: bool = False) -> DataFrame:
     """``keys + (n, <name> for each prob, <name> for each sum)``: exact quantiles per group.
 
     Nulls are ignored; ``n`` counts the non-null values. Groups with no
-    non-null value give no row. Rows with a null key form a group like any other.
-    ``sums`` are additive per-row columns (over rows with a value) that ride along
-    in the first pass and come back summed per group.
+    non-null value give no row. Group keys are compared with ``=``, so they should
+    not be null: a group with a null key gives no row. ``sums`` are additive per-row
+    columns (over rows with a value) that ride along in the first pass and come back
+    summed per group. ``few_groups`` says that the groups stay few however much data
+    there is; the target list is then broadcast, so no row is shuffled to meet it.
     """
     sums = dict(sums or {})
     keys = list(keys)
@@ -105,9 +108,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
     # Pass 2: only the rows of target buckets, collapsed to distinct values with
     # counts, then ranked inside their bucket by a running sum.
-    same_group = [F.col(f"v.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
-    cand = (vals.alias("v").join(targets.alias("t"), [F.col("v._b") == F.col("t._b"), *same_group])
-            .select(*[f"v.{k}" for k in keys], "v._b", "v._v", "t._n", *[f"t.{c}" for c in carried], "t._want"))
+    cand = vals.select(*keys, "_b", "_v").join(
+        F.broadcast(targets) if few_groups else targets, [*keys, "_b"])
     # ``_n``, the sums and ``_want`` depend on (group, bucket) alone; as grouping
     # keys they ride along in a plain hash aggregate.
     counts = cand.groupBy(*keys, "_b", "_v", "_n", *carried, "_want").agg(

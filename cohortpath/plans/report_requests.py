@@ -15,7 +15,7 @@ from cohortpath.operators.graph import flow_edges
 from cohortpath.operators.journeys import transitions
 from cohortpath.operators.milestones import first_touches, keyed_milestones, product_touches, signups
 from cohortpath.plans.cohort_analytics import sizes_by_rule
-from cohortpath.session import job_store
+from cohortpath.session import job_store, materialize
 from cohortpath.sources.tables import read_tables
 
 
@@ -84,15 +84,18 @@ def requested_flows(tables: Mapping[str, DataFrame], requests: DataFrame) -> Dat
 
     Returns (period_start, period_end, requests, source, target, uniques, avg_time). All periods are
     computed together. Each lies within a month, so sign-ups meet periods by their month.
+    The few periods are written once: read from the requests at each use, they would keep Spark
+    from seeing that the milestones behind both passes of the medians are the same.
     """
     periods = (requests.where("period_start is not null")
                .groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("requests")))
+    periods = materialize(periods, "periods")
     rows = (signups(tables["app_users"])
             .withColumn("period_start", month_start(F.col("registered_date")))
             .join(periods.select(*PERIOD), "period_start")
             .where("registered_date <= period_end").select(*PERIOD, "user_id", "registered_date"))
     milestones = keyed_milestones(rows, first_touches(product_touches(tables)), PERIOD)
-    edges = flow_edges(transitions(milestones, PERIOD), PERIOD)
+    edges = flow_edges(transitions(milestones, PERIOD), PERIOD, few_keys=True)
     return edges.join(periods, [*PERIOD]).select(
         *PERIOD, "requests", "source", "target", "uniques", "avg_time")
 

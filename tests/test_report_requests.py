@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from cohortpath.functions.periods import MONTH_NAMES, Period, previous_month_period
 from cohortpath.plans.flows import period_flow
 from cohortpath.plans.report_drift import flow_report_drift_job
-from cohortpath.plans.report_requests import requested_flow_reports_job, resolve_requests
+from cohortpath.plans.report_requests import (
+    requested_flow_reports_job, requested_flows, resolve_requests,
+)
 from cohortpath.sources.tables import ACTIVITY_TABLES, TABLE_SCHEMAS, read_tables
 from tests.conftest import data_path, rows_of
 
@@ -72,6 +74,12 @@ def test_requested_reports_are_those_of_their_periods(spark, scratch):
         assert want == sorted((tuple(r[3:]) for r in rows if (r[0], r[1]) == (start, end)), key=str)
 
 
+def test_the_text_of_requests_is_not_read_at_each_use_of_their_periods(spark):
+    tables = read_tables(spark, data_path("odd"))
+    flows = requested_flows(tables, resolve_requests(tables["report_requests"]))
+    assert "run_time" not in flows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_drift_compares_reports_of_both_states(spark):
     folder = data_path("odd")
     tables = read_tables(spark, folder)
